@@ -101,3 +101,11 @@ def select_keys(spark: SparkSession, data_dir: str, set_name: str = "holdout_202
     keys = read_table(spark, data_dir, "key_sets").filter(F.col("set_name") == set_name)
     clean = clean_table(spark, data_dir)
     return pick(L.utterances(clean), keys).select("key", "label")
+
+
+def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """64 token ids and an attention mask for every clean line's sentence."""
+    from fusionframe.operators.text import tokenize_text as tokenize
+
+    return tokenize(clean_table(spark, data_dir).select("key", "sentence")).select(
+        "key", "input_ids", "attention_mask")
