@@ -109,3 +109,145 @@ def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return tokenize(clean_table(spark, data_dir).select("key", "sentence")).select(
         "key", "input_ids", "attention_mask")
+
+
+# DuckDB SQL that states what the line jobs return, over the raw
+# ``dialogue_lines`` (and ``key_sets``) tables registered as views. Tests run
+# it next to the Spark job and compare the rows.
+
+# Unicode white space as one regular-expression class.
+WHITE_SPACE_CLASS = r"[\s\x{0B}\x{85}\p{Z}]"
+# A decimal number with optional sign, fraction and exponent.
+DECIMAL_REGEX = r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
+
+def _strip(column: str) -> str:
+    return f"regexp_replace({column}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')"
+
+
+LABEL_SQL = (
+    "coalesce(CASE WHEN regexp_full_match(" + _strip("sarcasm") + f", '{DECIMAL_REGEX}') "
+    "THEN TRY_CAST(trunc(CAST(" + _strip("sarcasm") + " AS DOUBLE)) AS INTEGER) END, 0)"
+)
+END_SECONDS_SQL = (
+    "CASE WHEN end_time IS NOT NULL AND len(string_split(" + _strip("end_time") + ", ':')) <= 3 "
+    "AND list_bool_and(list_transform(string_split(" + _strip("end_time") + ", ':'), "
+    f"lambda x: regexp_full_match(x, '{DECIMAL_REGEX}'))) "
+    "THEN list_reduce(list_prepend(0.0::DOUBLE, list_transform(string_split(" + _strip("end_time")
+    + ", ':'), lambda x: CAST(x AS DOUBLE))), lambda a, b: a * 60 + b) END"
+)
+SENTENCE_SQL = (
+    "CASE WHEN sentence IS NULL OR sentence IN ('NA', 'N/A', 'NULL', 'null', 'None', 'NaN', 'nan', 'n/a', '<NA>') "
+    "THEN '' ELSE sentence END"
+)
+SCENE_PRIMARY_SQL = (
+    "CASE WHEN suffix(key, '_u') THEN left(key, length(key) - 2) "
+    "WHEN contains(key, '_c_') THEN split_part(key, '_c_', 1) ELSE key END"
+)
+
+SCENES_BY_BOTH_RULES_SQL = f"""
+SELECT line_id, key,
+  {SCENE_PRIMARY_SQL} AS scene_primary,
+  CASE WHEN contains(key, '_c_') THEN split_part(key, '_c_', 1)
+       WHEN suffix(key, '_u') THEN left(key, length(key) - 2)
+       WHEN contains(key, '_') THEN split_part(key, '_', 1) || '_' || split_part(key, '_', 2)
+       ELSE key END AS scene_helper
+FROM dialogue_lines
+"""
+
+UTTERANCE_LINES_SQL = "SELECT line_id, key FROM dialogue_lines WHERE suffix(key, '_u')"
+
+CLEAN_LABELS_SQL = f"SELECT line_id, {LABEL_SQL} AS label FROM dialogue_lines"
+
+END_SECONDS_PER_LINE_SQL = f"SELECT line_id, {END_SECONDS_SQL} AS end_seconds FROM dialogue_lines"
+
+TRANSCRIPTS_SQL = f"""
+SELECT line_id, {SENTENCE_SQL} AS sentence,
+       regexp_full_match({SENTENCE_SQL}, '{WHITE_SPACE_CLASS}*') AS blank
+FROM dialogue_lines
+"""
+
+CLEAN_LINES_SQL = f"""
+WITH good AS (
+  SELECT DISTINCT * FROM dialogue_lines
+  WHERE key IS NOT NULL AND NOT regexp_full_match(key, '{WHITE_SPACE_CLASS}*')
+), latest AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY loaded_at DESC, line_id DESC) AS rn FROM good
+)
+SELECT line_id, key, {SCENE_PRIMARY_SQL} AS scene, suffix(key, '_u') AS is_utterance,
+       {SENTENCE_SQL} AS sentence,
+       regexp_full_match({SENTENCE_SQL}, '{WHITE_SPACE_CLASS}*') AS blank,
+       {LABEL_SQL} AS label, {END_SECONDS_SQL} AS end_seconds,
+       speaker, "show", recorded_at, loaded_at
+FROM latest WHERE rn = 1
+"""
+
+LABEL_CORRECTIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM dialogue_lines WHERE key IS NOT NULL),
+l AS (
+  SELECT key, sentence, {LABEL_SQL} AS label,
+         row_number() OVER (PARTITION BY key ORDER BY loaded_at, line_id) AS first_rank,
+         row_number() OVER (PARTITION BY key ORDER BY loaded_at DESC, line_id DESC) AS last_rank,
+         count(*) OVER (PARTITION BY key) AS versions
+  FROM d
+)
+SELECT f.key, f.versions, f.label AS first_label, c.label AS current_label,
+       f.label <> c.label AS label_changed,
+       f.sentence IS DISTINCT FROM c.sentence AS sentence_changed
+FROM l f JOIN l c ON f.key = c.key AND f.first_rank = 1 AND c.last_rank = 1
+WHERE f.versions >= 2
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH r AS (SELECT key, count(*) AS rows FROM dialogue_lines WHERE key IS NOT NULL GROUP BY key),
+d AS (
+  SELECT key, count(*) AS distinct_rows, count(DISTINCT line_id) AS distinct_line_ids,
+         count(DISTINCT {LABEL_SQL}) AS distinct_labels
+  FROM (SELECT DISTINCT * FROM dialogue_lines WHERE key IS NOT NULL) GROUP BY key
+)
+SELECT r.key, r.rows, d.distinct_rows, r.rows - d.distinct_rows AS exact_repeats,
+       d.distinct_line_ids, d.distinct_labels
+FROM r JOIN d USING (key) WHERE r.rows > 1
+"""
+
+END_TIME_REPORT_SQL = f"""
+WITH t AS (
+  SELECT source_file,
+         end_time IS NULL OR {_strip("end_time")} = '' AS missing,
+         {END_SECONDS_SQL} AS secs,
+         len(string_split({_strip("end_time")}, ':')) AS parts,
+         TRY_CAST(string_split({_strip("end_time")}, ':')[-1] AS DOUBLE) AS last_part
+  FROM dialogue_lines
+)
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE missing) AS missing,
+       count(*) FILTER (WHERE secs IS NOT NULL) AS parsed,
+       count(*) FILTER (WHERE NOT missing AND secs IS NULL) AS failed,
+       count(*) FILTER (WHERE secs < 0) AS negative,
+       count(*) FILTER (WHERE secs IS NOT NULL AND parts >= 2 AND last_part >= 60) AS over_minute_part
+FROM t GROUP BY source_file
+"""
+
+SARCASM_RATE_SQL = f"""
+SELECT "show", speaker, count(*) AS utterances,
+       count(*) FILTER (WHERE label = 1) AS sarcastic,
+       count(*) FILTER (WHERE label = 1) / count(*) AS rate
+FROM ({CLEAN_LINES_SQL}) WHERE is_utterance GROUP BY "show", speaker
+"""
+
+UTTERANCE_CONTEXT_SQL = f"""
+WITH c AS ({CLEAN_LINES_SQL}),
+u AS (SELECT key, scene FROM c WHERE is_utterance),
+ctx AS (
+  SELECT u.key AS ukey, c.key AS ckey, c.sentence,
+         TRY_CAST(substr(c.key, length(u.scene) + 4) AS BIGINT) AS turn
+  FROM u JOIN c ON starts_with(c.key, u.scene || '_c_')
+)
+SELECT u.key, count(ctx.ckey) AS turns,
+       coalesce(string_agg(ctx.sentence, chr(10) ORDER BY ctx.turn NULLS LAST, ctx.ckey), '') AS context
+FROM u LEFT JOIN ctx ON ctx.ukey = u.key GROUP BY u.key
+"""
+
+SELECTED_KEYS_SQL = f"""
+SELECT key, label FROM ({CLEAN_LINES_SQL})
+WHERE is_utterance AND key IN (SELECT key FROM key_sets WHERE set_name = 'holdout_2026q1' AND key IS NOT NULL)
+"""
