@@ -11,8 +11,8 @@ from fusionframe import DIMS, MODALITIES
 from fusionframe.operators import assemble as A
 from fusionframe.operators import features as FS
 from fusionframe.operators.lines import utterances
-from fusionframe.plans.lines import clean_table
-from fusionframe.session import job_dir
+from fusionframe.plans.lines import CLEAN_LINES_SQL, clean_table
+from fusionframe.session import source_dir
 from fusionframe.sources import feature_store
 from fusionframe.sources.tables import read_table
 
@@ -64,10 +64,108 @@ def upsert_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     modality, and invalid rows go to a quarantine table with their reason.
     Rerunning with the same input yields an identical store.
     """
-    store = feature_store.FeatureStore(spark, job_dir(spark, "feature_store"))
+    store = feature_store.FeatureStore(spark, source_dir(spark, "feature_store", data_dir))
     store.upsert(_features(spark, data_dir))
     return store.read().select(*FS.STORE_COLUMNS)
 
 
 def select_feature_columns(df: DataFrame) -> DataFrame:
     return df.select(*FS.STORE_COLUMNS).withColumn("modality", F.col("modality"))
+
+
+# DuckDB SQL that states what the feature-store jobs return, over the raw
+# ``feature_vectors`` and ``dialogue_lines`` tables registered as views.
+# Tests compare the jobs with it.
+
+WIDTH_SQL = "CASE modality WHEN 'text' THEN 768 WHEN 'audio' THEN 64 WHEN 'visual' THEN 512 END"
+FINITE_SQL = "list_bool_and(list_transform(vector, lambda x: isfinite(x)))"
+VALID_VECTOR_SQL = f"(vector IS NOT NULL AND len(vector) = {WIDTH_SQL} AND {FINITE_SQL})"
+
+CURRENT_STORE_SQL = f"""
+SELECT modality, key, vector, feature_id, extracted_at, extractor FROM (
+  SELECT *, row_number() OVER (PARTITION BY modality, key ORDER BY extracted_at DESC, feature_id DESC) AS rn
+  FROM (SELECT DISTINCT * FROM feature_vectors) WHERE {VALID_VECTOR_SQL}
+) WHERE rn = 1
+"""
+
+STORE_AS_OF_SQL = f"""
+SELECT modality, key, feature_id, extracted_at, vector FROM (
+  SELECT *, row_number() OVER (PARTITION BY modality, key ORDER BY extracted_at DESC, feature_id DESC) AS rn
+  FROM (SELECT DISTINCT * FROM feature_vectors WHERE extracted_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00')
+  WHERE {VALID_VECTOR_SQL}
+) WHERE rn = 1
+"""
+
+FEATURE_QUALITY_SQL = f"""
+WITH d AS (
+  SELECT modality, extractor, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM feature_vectors) GROUP BY ALL
+)
+SELECT f.modality, f.extractor, count(*) AS rows, count(*) - max(d.distinct_rows) AS exact_repeats,
+  count(*) FILTER (WHERE vector IS NULL) AS null_vectors,
+  count(*) FILTER (WHERE vector IS NOT NULL AND len(vector) <> {WIDTH_SQL}) AS wrong_width,
+  count(*) FILTER (WHERE len(vector) = {WIDTH_SQL} AND NOT {FINITE_SQL}) AS nonfinite,
+  count(*) FILTER (WHERE len(vector) = {WIDTH_SQL} AND list_bool_and(list_transform(vector, lambda x: x = 0))) AS all_zero,
+  count(DISTINCT key) AS keys
+FROM feature_vectors f JOIN d USING (modality, extractor) GROUP BY ALL
+"""
+
+STANDARDIZED_AUDIO_SQL = f"""
+WITH a AS (
+  SELECT feature_id, key, vector, {VALID_VECTOR_SQL} AND len(list_distinct(vector)) > 1 AS ok
+  FROM (SELECT DISTINCT * FROM feature_vectors WHERE modality = 'audio')
+), s AS (
+  SELECT *, list_avg(list_transform(vector, lambda x: CAST(x AS DOUBLE))) AS m FROM a
+), t AS (
+  SELECT *, sqrt(list_avg(list_transform(vector, lambda x: (CAST(x AS DOUBLE) - m) ** 2))) AS sd FROM s
+)
+SELECT feature_id, key,
+  CASE WHEN ok THEN list_transform(vector, lambda x: CAST((CAST(x AS DOUBLE) - m) / (sd + 1e-9) AS FLOAT))
+       ELSE list_transform(range(64), lambda i: CAST(0 AS FLOAT)) END AS out,
+  coalesce(ok, false) AS ok
+FROM t
+"""
+
+EXAMPLES_SQL = f"""
+WITH u AS (SELECT key, scene, label, "show" FROM ({CLEAN_LINES_SQL}) WHERE is_utterance),
+s AS ({CURRENT_STORE_SQL}),
+e AS (
+  SELECT u.*,
+    coalesce(tk.vector, ts.vector, list_transform(range(768), lambda i: CAST(0 AS FLOAT))) AS text,
+    coalesce(ak.vector, as_.vector, list_transform(range(64), lambda i: CAST(0 AS FLOAT))) AS audio,
+    coalesce(vk.vector, vs.vector, list_transform(range(512), lambda i: CAST(0 AS FLOAT))) AS visual,
+    CASE WHEN tk.key IS NOT NULL THEN 'key' WHEN ts.key IS NOT NULL THEN 'scene' ELSE 'zero' END AS text_source,
+    CASE WHEN ak.key IS NOT NULL THEN 'key' WHEN as_.key IS NOT NULL THEN 'scene' ELSE 'zero' END AS audio_source,
+    CASE WHEN vk.key IS NOT NULL THEN 'key' WHEN vs.key IS NOT NULL THEN 'scene' ELSE 'zero' END AS visual_source
+  FROM u
+  LEFT JOIN s tk ON tk.modality = 'text' AND tk.key = u.key
+  LEFT JOIN s ts ON ts.modality = 'text' AND ts.key = u.scene
+  LEFT JOIN s ak ON ak.modality = 'audio' AND ak.key = u.key
+  LEFT JOIN s as_ ON as_.modality = 'audio' AND as_.key = u.scene
+  LEFT JOIN s vk ON vk.modality = 'visual' AND vk.key = u.key
+  LEFT JOIN s vs ON vs.modality = 'visual' AND vs.key = u.scene
+)
+SELECT * FROM e
+"""
+
+ASSEMBLED_EXAMPLES_SQL = f"""
+SELECT key, scene, label, text, audio, visual, text_source, audio_source, visual_source FROM ({EXAMPLES_SQL})
+"""
+
+MODALITY_COVERAGE_SQL = f"""
+WITH e AS ({EXAMPLES_SQL}),
+m AS (
+  SELECT "show", 'text' AS modality, text_source AS src,
+         text_source = 'zero' AND audio_source = 'zero' AND visual_source = 'zero' AS none FROM e
+  UNION ALL SELECT "show", 'audio', audio_source,
+         text_source = 'zero' AND audio_source = 'zero' AND visual_source = 'zero' FROM e
+  UNION ALL SELECT "show", 'visual', visual_source,
+         text_source = 'zero' AND audio_source = 'zero' AND visual_source = 'zero' FROM e
+)
+SELECT "show", modality, count(*) AS utterances,
+  count(*) FILTER (WHERE src = 'key') AS by_key,
+  count(*) FILTER (WHERE src = 'scene') AS by_scene,
+  count(*) FILTER (WHERE src = 'zero') AS zero,
+  count(*) FILTER (WHERE none) AS all_missing
+FROM m GROUP BY ALL
+"""

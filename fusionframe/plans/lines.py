@@ -12,7 +12,7 @@ from fusionframe.functions import keys as K
 from fusionframe.functions import parsing as P
 from fusionframe.operators import lines as L
 from fusionframe.operators import profiling
-from fusionframe.session import job_dir
+from fusionframe.session import source_dir
 from fusionframe.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def write_clean_lines(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def ingest_dialogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean metadata, one row per key, written to the work folder."""
-    return write_clean_lines(_lines(spark, data_dir), job_dir(spark, "ingest_dialogue_lines"))
+    return write_clean_lines(_lines(spark, data_dir), source_dir(spark, "ingest_dialogue_lines", data_dir))
 
 
 def with_scene(spark: SparkSession, data_dir: str) -> DataFrame:

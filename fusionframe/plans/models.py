@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from fusionframe.operators import metrics as MT
 from fusionframe.operators.assemble import select_keys
 from fusionframe.operators.scoring import score_fusion as score
 from fusionframe.plans.features import examples
-from fusionframe.session import job_dir
+from fusionframe.session import source_dir
 from fusionframe.sources import checkpoints as CK
 from fusionframe.sources.predictions import read_predictions, write_predictions
 from fusionframe.sources.tables import read_table
@@ -28,11 +27,6 @@ def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fusion_weights")
 
 
-def _run_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(job_dir(spark, name), tag)
-
-
 def load_checkpoint(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
                     epoch: int | None = DEFAULT_EPOCH) -> DataFrame:
     return CK.checked_tensors(_weights(spark, data_dir), run_id, epoch).drop("shape")
@@ -89,7 +83,7 @@ def evaluate(scored: DataFrame, out_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
     scored = scored_examples(spark, data_dir, run_id, epoch)
-    return evaluate(scored, _run_dir(spark, "evaluate_model", data_dir))
+    return evaluate(scored, source_dir(spark, "evaluate_model", data_dir))
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, set_name: str = HOLDOUT_SET,
@@ -108,7 +102,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, set_name: str = HOLDOUT
 def write_predictions_csv(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
     """Score every utterance, write the predictions CSV, return it read back."""
     scored = with_decisions(scored_examples(spark, data_dir, run_id, epoch))
-    path = os.path.join(_run_dir(spark, "write_predictions_csv", data_dir), "predictions_csv")
+    path = os.path.join(source_dir(spark, "write_predictions_csv", data_dir), "predictions_csv")
     write_predictions(scored, path)
     return read_predictions(spark, path)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fusionframe.operators.features import STORE_COLUMNS
-from fusionframe.plans.models import _run_dir
+from fusionframe.session import source_dir
 from fusionframe.streaming.jobs import (
     STREAM_LINE_COLUMNS,
     EpochMetricsStream,
@@ -21,20 +21,20 @@ def _source(data_dir: str, name: str) -> tuple[str, str]:
 
 
 def stream_dialogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = LineIngestStream(spark, _run_dir(spark, "stream_dialogue_lines", data_dir))
+    job = LineIngestStream(spark, source_dir(spark, "stream_dialogue_lines", data_dir))
     return job.run(*_source(data_dir, "dialogue_lines")).select(*STREAM_LINE_COLUMNS)
 
 
 def stream_feature_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = FeatureUpsertStream(spark, _run_dir(spark, "stream_feature_upserts", data_dir))
+    job = FeatureUpsertStream(spark, source_dir(spark, "stream_feature_upserts", data_dir))
     return job.run(*_source(data_dir, "feature_vectors")).select(*STORE_COLUMNS[:3], "feature_id", "extracted_at")
 
 
 def stream_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = EpochMetricsStream(spark, _run_dir(spark, "stream_epoch_metrics", data_dir))
+    job = EpochMetricsStream(spark, source_dir(spark, "stream_epoch_metrics", data_dir))
     return job.run(*_source(data_dir, "forward_log"))
 
 
 def lines_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = HourlyLinesStream(spark, _run_dir(spark, "lines_per_hour_stream", data_dir))
+    job = HourlyLinesStream(spark, source_dir(spark, "lines_per_hour_stream", data_dir))
     return job.run(*_source(data_dir, "dialogue_lines"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -41,6 +42,13 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return base
 
 
+def source_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A job's folder for one input folder: tables a job keeps between runs
+    (a store, a stream's progress) belong to the source they were built from."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return os.path.join(job_dir(spark, name), tag)
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are designed for; apply them when building a session."""
     return {
