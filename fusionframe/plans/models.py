@@ -12,6 +12,7 @@ from fusionframe.operators import metrics as MT
 from fusionframe.operators.assemble import select_keys
 from fusionframe.operators.scoring import score_fusion as score
 from fusionframe.plans.features import examples
+from fusionframe.plans.lines import CLEAN_LINES_SQL
 from fusionframe.session import source_dir
 from fusionframe.sources import checkpoints as CK
 from fusionframe.sources.predictions import read_predictions, write_predictions
@@ -120,3 +121,11 @@ def assign_batches(spark: SparkSession, data_dir: str, epoch: int = 1, batch_siz
 
     ex = examples(spark, data_dir, with_vectors=False).select("key")
     return batches(ex, epoch, batch_size, shuffle, seed)
+
+
+# DuckDB SQL for the unshuffled batches of the clean utterances: key order,
+# eight rows per batch.
+UNSHUFFLED_BATCHES_SQL = f"""
+SELECT key, 1 AS epoch, CAST((rn - 1) // 8 AS INTEGER) AS batch_id, CAST((rn - 1) % 8 AS INTEGER) AS pos
+FROM (SELECT key, row_number() OVER (ORDER BY key) AS rn FROM ({CLEAN_LINES_SQL}) WHERE is_utterance)
+"""
