@@ -190,3 +190,29 @@ def threshold_sweep(df: DataFrame, by: Sequence[str] = (), thresholds: Sequence[
     out = agg.withColumn("precision", prec).withColumn("recall", rec)
     f1 = F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")), zero)
     return out.withColumn("f1", f1)
+
+
+CALIBRATION_BINS = 10
+
+
+def calibration(df: DataFrame, by: Sequence[str] = (), p1: str = "p1", label: str = "label",
+                bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Reliability of predicted probabilities: rows fall into ``bins``
+    equal-width bins of P(class 1) (1.0 goes to the last bin). Per group and
+    bin: rows, mean predicted probability, share of positives and the bin's
+    bounds; ``ece`` is the group's expected calibration error (row-weighted
+    mean gap between the two), repeated on each of its bins."""
+    if not by:
+        return calibration(df.withColumn("_all", F.lit(0)), ["_all"], p1, label, bins).drop("_all")
+    b = F.least(F.floor(F.col(p1) * bins), F.lit(bins - 1)).cast("int")
+    per_bin = df.groupBy(*by, b.alias("bin")).agg(
+        F.count("*").alias("rows"),
+        F.avg(p1).alias("mean_p1"),
+        F.avg(F.when(F.col(label) == 1, 1.0).otherwise(0.0)).alias("positive_rate"),
+    )
+    gap = F.abs(F.col("mean_p1") - F.col("positive_rate")) * F.col("rows")
+    whole = per_bin.groupBy(*by).agg((F.sum(gap) / F.sum("rows")).alias("ece"))
+    return per_bin.join(whole, list(by)).select(
+        *by, "bin", (F.col("bin") / bins).alias("lower"), ((F.col("bin") + 1) / bins).alias("upper"),
+        "rows", "mean_p1", "positive_rate", "ece",
+    )

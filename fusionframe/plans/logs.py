@@ -66,6 +66,13 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.threshold_sweep(val, ["run_id", "epoch"])
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability of the logged validation probabilities per run and epoch,
+    in ten bins of P(class 1), with the expected calibration error."""
+    val = forward_log(spark, data_dir).filter(F.col("split") == "val")
+    return MT.calibration(val.withColumn("p1", LG.prob_class1("l0", "l1")), ["run_id", "epoch"])
+
+
 def misclassified_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation rows the best epoch of each run gets wrong, ranked by margin."""
     log = forward_log(spark, data_dir)
@@ -220,3 +227,17 @@ w AS (
 )
 SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY margin DESC, key) AS INTEGER) AS rank FROM w
 """
+
+CALIBRATION_SQL = f"""
+WITH p AS (
+  SELECT run_id, epoch, label, {P1_SQL} AS p1 FROM ({PREDICTIONS_SQL}) WHERE split = 'val'
+), b AS (
+  SELECT run_id, epoch, CAST(least(floor(p1 * 10), 9) AS INTEGER) AS bin, count(*) AS rows, avg(p1) AS mean_p1,
+         avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+  FROM p GROUP BY ALL
+)
+SELECT run_id, epoch, bin, bin / 10 AS lower, (bin + 1) / 10 AS upper, rows, mean_p1, positive_rate,
+       sum(abs(mean_p1 - positive_rate) * rows) OVER (PARTITION BY run_id, epoch)
+         / sum(rows) OVER (PARTITION BY run_id, epoch) AS ece
+FROM b
+"""

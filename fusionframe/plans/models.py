@@ -12,7 +12,7 @@ from fusionframe.operators import metrics as MT
 from fusionframe.operators.assemble import select_keys
 from fusionframe.operators.scoring import score_fusion as score
 from fusionframe.plans.features import examples
-from fusionframe.plans.lines import CLEAN_LINES_SQL
+from fusionframe.plans.lines import CLEAN_LINES_SQL, clean_table
 from fusionframe.session import source_dir
 from fusionframe.sources import checkpoints as CK
 from fusionframe.sources.predictions import read_predictions, write_predictions
@@ -100,6 +100,15 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, set_name: str = HOLDOUT
     )
 
 
+def show_evaluation(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
+    """Accuracy and weighted F1 of a stored model per show (null show is its
+    own group), over every clean utterance, to find series where it is weak."""
+    shows = clean_table(spark, data_dir).select("key", "show")
+    scored = with_decisions(scored_examples(spark, data_dir, run_id, epoch)).join(shows, "key")
+    s = MT.summary(MT.confusion(scored, ["show"]), ["show"])
+    return s.select("show", "rows", "accuracy", F.col("f1").alias("weighted_f1"))
+
+
 def write_predictions_csv(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
     """Score every utterance, write the predictions CSV, return it read back."""
     scored = with_decisions(scored_examples(spark, data_dir, run_id, epoch))

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,6 +49,21 @@ def source_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return os.path.join(job_dir(spark, name), tag)
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over ``partitions`` tasks (default: one per core of
+    the application) before heavy per-row Python work such as decoding media,
+    running an encoder or transcribing.
+
+    Such a stage costs far more per row than moving the row, and its input
+    (a few thousand clip paths, a list of frames to decode) is small in bytes,
+    so file splits or adaptive coalescing would otherwise put it in one or two
+    tasks. The explicit count is kept by adaptive execution. Callers pass
+    narrow rows (paths, indices, short text), never decoded media.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, int(target)))
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are designed for; apply them when building a session."""
     return {

@@ -21,6 +21,7 @@ CASES = [
     (logs.predict_threshold, logs.THRESHOLD_PREDICTIONS_SQL),
     (logs.threshold_sweep, logs.THRESHOLD_SWEEP_SQL),
     (logs.misclassified_utterances, logs.MISCLASSIFIED_SQL),
+    (logs.calibration_report, logs.CALIBRATION_SQL),
 ]
 
 

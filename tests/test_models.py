@@ -11,7 +11,7 @@ import pytest
 
 from compare import assert_same
 from conftest import duck
-from fusionframe.plans import features, models
+from fusionframe.plans import features, lines, models
 
 ENCODERS = ("text", "audio", "visual")
 
@@ -170,3 +170,22 @@ def test_shuffled_batches(spark, small_dir):
     key = ["key", "batch_id", "pos"]
     assert e1.sort_values("key")[key].values.tolist() == e1b.sort_values("key")[key].values.tolist()
     assert e1.sort_values("key")[key].values.tolist() != e2.sort_values("key")[key].values.tolist()
+
+
+def test_show_evaluation_matches_pandas(spark, small_dir):
+    scored = models.evaluate_model(spark, small_dir).toPandas()
+    shows = duck(small_dir).execute(f"SELECT key, \"show\" FROM ({lines.CLEAN_LINES_SQL})").df()
+    m = scored.merge(shows, on="key")
+    got = models.show_evaluation(spark, small_dir).toPandas()
+    assert len(got) == m["show"].nunique(dropna=False)
+    for show, g in m.groupby("show", dropna=False):
+        row = got[got["show"].isna()] if pd.isna(show) else got[got["show"] == show]
+        f1 = 0.0
+        for c in set(g.label) | set(g.pred):
+            tp = ((g.label == c) & (g.pred == c)).sum()
+            p = tp / (g.pred == c).sum() if (g.pred == c).sum() else 0.0
+            r = tp / (g.label == c).sum() if (g.label == c).sum() else 0.0
+            f1 += (2 * p * r / (p + r) if p + r else 0.0) * (g.label == c).sum() / len(g)
+        assert row.rows.iloc[0] == len(g)
+        assert abs(row.accuracy.iloc[0] - (g.label == g.pred).mean()) < 1e-9
+        assert abs(row.weighted_f1.iloc[0] - f1) < 1e-9
