@@ -41,6 +41,19 @@ def derive_line_columns(df: DataFrame) -> DataFrame:
     )
 
 
+METADATA_LINE_COLUMNS = [
+    "key", "scene", "is_utterance", "sentence", "blank", "label", "end_seconds", "speaker", "show",
+]
+
+
+def metadata_lines(metadata: DataFrame) -> DataFrame:
+    """Rows of a metadata file (see ``sources.metadata.read_metadata``) with
+    the derived scene, utterance flag, transcript, blank flag, label and end
+    seconds. Every row is kept, as the per-file scripts keep them; rows with
+    a null key get a null scene and are not utterances."""
+    return derive_line_columns(metadata).select(*METADATA_LINE_COLUMNS)
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """The current raw row per key (latest loaded_at, ties to larger line_id),
     for keys that are not null or blank."""

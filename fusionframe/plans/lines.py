@@ -13,6 +13,7 @@ from fusionframe.functions import parsing as P
 from fusionframe.operators import lines as L
 from fusionframe.operators import profiling
 from fusionframe.session import source_dir
+from fusionframe.sources import metadata as M
 from fusionframe.sources.tables import read_table
 
 
@@ -43,6 +44,17 @@ def ingest_dialogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clean_lines(_lines(spark, data_dir), source_dir(spark, "ingest_dialogue_lines", data_dir))
 
 
+def export_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines written as a metadata CSV (header ``KEY, SENTENCE,
+    SPEAKER, SHOW, END_TIME, Sarcasm``; end times in seconds, labels 0/1) for
+    the per-file scripts and other tools, then read back with the metadata
+    reader and derived again, so the result shows what those tools will see.
+    """
+    out = os.path.join(source_dir(spark, "export_metadata_csv", data_dir), "metadata_csv")
+    M.write_metadata(clean_table(spark, data_dir), out, end_time="end_seconds")
+    return L.metadata_lines(M.read_metadata(spark, out))
+
+
 def with_scene(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _lines(spark, data_dir)
     return df.select("line_id", "key", K.scene_primary("key").alias("scene_primary"),
