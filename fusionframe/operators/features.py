@@ -3,7 +3,7 @@ key, point-in-time views and quality counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fusionframe import DIMS
@@ -64,3 +64,62 @@ def standardize_audio(features: DataFrame, width: int = DIMS["audio"]) -> DataFr
     audio = drop_exact_repeats(features.filter(F.col("modality") == "audio"))
     return V.standardize_within(audio, "vector", width).select("feature_id", "key", "out", "ok")
 
+
+
+DRIFT_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def cosine_distance(a: F.Column | str, b: F.Column | str) -> F.Column:
+    """1 - cos(a, b) of two equally wide vectors, in double precision; null
+    when either vector is all zero (no direction to compare)."""
+    a, b = V._col(a), V._col(b)
+    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
+    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+    return F.when((na > 0) & (nb > 0), F.lit(1.0) - dot / (na * nb))
+
+
+def extractor_drift(features: DataFrame, dims: dict[str, int] = DIMS, accuracy: int = 10_000) -> DataFrame:
+    """How far stored vectors move when a key is extracted again by another
+    extractor, per modality and pair of consecutive extractors.
+
+    Per (modality, extractor, key) the current valid vector is taken (latest
+    ``extracted_at``, ties to the larger ``feature_id``), so repeated
+    extractions by one extractor collapse map-side. Per (modality, key) these
+    current vectors are then ordered by time and each is compared with the
+    one before it, which names the pair ``from_extractor -> to_extractor``.
+    A key holds one row per extractor at that point, so the window stays
+    small whatever the data size.
+
+    Returns per modality and extractor pair: ``keys`` compared, ``undefined``
+    (one side all zero), ``identical`` vectors, the exact mean and largest
+    cosine distance and its approximate 50th, 90th and 99th percentiles
+    (``percentile_approx`` with ``accuracy``; a sketch per group, so a
+    modality holding most keys never gathers its distances in one task).
+    """
+    valid, _ = split_valid(features.select(*STORE_COLUMNS), dims)
+    current = latest_per_key(valid, ("modality", "extractor", "key"), STORE_ORDER)
+    w = Window.partitionBy("modality", "key").orderBy("extracted_at", "feature_id")
+    pairs = (
+        current.select("modality", "key", "extractor", "extracted_at", "feature_id", "vector")
+        .withColumn("from_extractor", F.lag("extractor").over(w))
+        .withColumn("from_vector", F.lag("vector").over(w))
+        .filter(F.col("from_extractor").isNotNull())
+        .select("modality", "from_extractor", F.col("extractor").alias("to_extractor"),
+                cosine_distance("from_vector", "vector").alias("distance"),
+                (F.col("from_vector") == F.col("vector")).alias("identical"))
+    )
+    q = F.percentile_approx("distance", list(DRIFT_QUANTILES), accuracy)
+    out = pairs.groupBy("modality", "from_extractor", "to_extractor").agg(
+        F.count("*").alias("keys"),
+        count_if(F.col("distance").isNull()).alias("undefined"),
+        count_if(F.col("identical")).alias("identical"),
+        F.avg("distance").alias("mean_distance"),
+        q.alias("_q"),
+        F.max("distance").alias("max_distance"),
+    )
+    return out.select(
+        "modality", "from_extractor", "to_extractor", "keys", "undefined", "identical", "mean_distance",
+        *[F.col("_q")[i].alias(f"p{int(round(p * 100))}_distance") for i, p in enumerate(DRIFT_QUANTILES)],
+        "max_distance",
+    )

@@ -53,6 +53,14 @@ def feature_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.quality_report(_features(spark, data_dir))
 
 
+def feature_drift_by_extractor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per modality, how far the vectors of keys re-extracted by a newer
+    extractor moved from their older version (cosine distance: count, mean,
+    percentiles, largest), to judge an extractor before switching the store
+    and retraining on it."""
+    return FS.extractor_drift(_features(spark, data_dir))
+
+
 def standardize_audio_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.standardize_audio(_features(spark, data_dir))
 
