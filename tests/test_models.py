@@ -189,3 +189,35 @@ def test_show_evaluation_matches_pandas(spark, small_dir):
         assert row.rows.iloc[0] == len(g)
         assert abs(row.accuracy.iloc[0] - (g.label == g.pred).mean()) < 1e-9
         assert abs(row.weighted_f1.iloc[0] - f1) < 1e-9
+
+
+def _weighted_f1(y: np.ndarray, p: np.ndarray) -> float:
+    """Support-weighted F1 over the classes seen in either column; 0/0 is 0."""
+    total = 0.0
+    for c in np.union1d(y, p):
+        tp = np.sum((p == c) & (y == c))
+        fp = np.sum((p == c) & (y != c))
+        fn = np.sum((p != c) & (y == c))
+        f1 = 0.0 if 2 * tp + fp + fn == 0 else 2 * tp / (2 * tp + fp + fn)
+        total += f1 * np.sum(y == c)
+    return total / len(y)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_evaluate_holdout_matches_numpy(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    ex = duck(data_dir).execute(features.ASSEMBLED_EXAMPLES_SQL).df()
+    ks = pd.read_parquet(os.path.join(data_dir, "key_sets.parquet"))
+    listed = set(ks[(ks.set_name == models.HOLDOUT_SET) & ks.key.notna()].key)
+    ex = ex[ex.key.isin(listed)].reset_index(drop=True)
+    got = models.evaluate_holdout(spark, data_dir).collect()
+    assert len(got) == 1 and got[0]["set_name"] == models.HOLDOUT_SET
+    if ex.empty:
+        assert got[0]["rows"] == 0 and got[0]["accuracy"] is None
+        return
+    logits = _logits(_model(_weights(data_dir), models.BEST_RUN, None), ex)
+    pred = (logits[:, 1] > logits[:, 0]).astype(int)
+    y = ex.label.to_numpy().astype(int)
+    assert got[0]["rows"] == len(ex)
+    assert got[0]["accuracy"] == pytest.approx(float(np.mean(pred == y)), abs=1e-12)
+    assert got[0]["weighted_f1"] == pytest.approx(_weighted_f1(y, pred), abs=1e-12)
