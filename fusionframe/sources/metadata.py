@@ -12,6 +12,10 @@ whichever tool reads it. The label column is chosen per file, not per row:
 ``Sarcasm`` when the header has it, else ``sarcasm``, else none (every label
 then cleans to 0).
 
+One difference from pandas remains: a line break inside a quoted cell comes
+back as a single ``\n`` whatever it was in the file (Spark's CSV parser
+normalises CRLF and CR there).
+
 Reading is a plain Spark CSV scan over any number of files. ``multi_line``
 (default on) lets quoted cells hold line breaks, which makes each file one
 task; files that are known to keep every row on one line can be read with
