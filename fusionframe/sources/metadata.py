@@ -13,7 +13,7 @@ whichever tool reads it. The label column is chosen per file, not per row:
 then cleans to 0).
 
 One difference from pandas remains: a line break inside a quoted cell comes
-back as a single ``\n`` whatever it was in the file (Spark's CSV parser
+back as a single line feed whatever it was in the file (Spark's CSV parser
 normalises CRLF and CR there).
 
 Reading is a plain Spark CSV scan over any number of files. ``multi_line``
