@@ -24,9 +24,12 @@ def select_keys(df: DataFrame, keys: DataFrame | None, key: str = "key") -> Data
 def pivot_store(store: DataFrame, modalities=MODALITIES, with_vectors: bool = True) -> DataFrame:
     """One row per stored key with one column per modality.
 
-    ``store`` is the current store (one valid row per modality and key), so
-    each filtered ``max_by`` sees at most one row; with ``with_vectors`` off the
-    columns are presence flags only, and no vector is shuffled.
+    ``store`` holds valid stored rows: the current store, or every valid row
+    of the feature table. Per key and modality the filtered ``max_by`` keeps
+    the vector with the latest (extracted_at, feature_id), which is the
+    current store's choice, and combines map-side, so a key stored on a third
+    of all rows still sends one row per map task. With ``with_vectors`` off
+    the columns are presence flags only, and no vector is shuffled.
     """
     aggs = []
     for m in modalities:

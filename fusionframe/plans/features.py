@@ -28,9 +28,15 @@ def current_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def examples(spark: SparkSession, data_dir: str, with_vectors: bool = True) -> DataFrame:
-    """Assembled examples of every clean utterance."""
+    """Assembled examples of every clean utterance.
+
+    The valid stored rows go straight into the per-key pivot, whose filtered
+    ``max_by`` keeps the latest vector per modality, so vectors are shuffled
+    once instead of once for the current store and again for the pivot.
+    """
     u = utterances(clean_table(spark, data_dir)).select("key", "label", "show")
-    return A.assemble_examples(u, current_store(spark, data_dir), DIMS, with_vectors)
+    valid, _ = FS.split_valid(_features(spark, data_dir).select(*FS.STORE_COLUMNS), DIMS)
+    return A.assemble_examples(u, valid, DIMS, with_vectors)
 
 
 EXAMPLE_COLUMNS = ["key", "scene", "label", *MODALITIES, *[f"{m}_source" for m in MODALITIES]]
