@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fusionframe.functions import keys as K
 from fusionframe.functions import parsing as P
-from fusionframe.operators.dedupe import first_per_key, latest_per_key
+from fusionframe.operators.dedupe import latest_per_key
 
 CLEAN_COLUMNS = [
     "line_id", "key", "scene", "is_utterance", "sentence", "blank", "label",
@@ -79,21 +79,25 @@ def utterances(clean: DataFrame) -> DataFrame:
 
 def label_corrections(lines: DataFrame) -> DataFrame:
     """Keys exported more than once with different content: first and current
-    label and whether label or sentence changed."""
+    label and whether label or sentence changed.
+
+    One aggregate per key gives the version count and the first and current
+    row (``min_by``/``max_by`` over loaded_at, then line_id), so the lines are
+    shuffled once by key, combined map-side.
+    """
     rows = drop_exact_repeats(lines.filter(F.col("key").isNotNull())).withColumn("label", P.clean_label("sarcasm"))
-    rows = rows.select("key", "line_id", "loaded_at", "label", "sentence")
-    first = first_per_key(rows, ["key"], LATEST_ORDER)
-    last = latest_per_key(rows, ["key"], LATEST_ORDER)
-    versions = rows.groupBy("key").agg(F.count("*").alias("versions")).filter("versions >= 2")
-    f = first.select("key", F.col("label").alias("first_label"), F.col("sentence").alias("first_sentence"))
-    c = last.select("key", F.col("label").alias("current_label"), F.col("sentence").alias("current_sentence"))
-    return (
-        versions.join(f, "key").join(c, "key")
-        .select(
-            "key", "versions", "first_label", "current_label",
-            (F.col("first_label") != F.col("current_label")).alias("label_changed"),
-            (~F.col("first_sentence").eqNullSafe(F.col("current_sentence"))).alias("sentence_changed"),
-        )
+    content = F.struct("label", "sentence")
+    order = F.struct(*LATEST_ORDER)
+    per_key = rows.groupBy("key").agg(
+        F.count("*").alias("versions"),
+        F.min_by(content, order).alias("_first"),
+        F.max_by(content, order).alias("_current"),
+    )
+    return per_key.filter(F.col("versions") >= 2).select(
+        "key", "versions",
+        F.col("_first.label").alias("first_label"), F.col("_current.label").alias("current_label"),
+        (F.col("_first.label") != F.col("_current.label")).alias("label_changed"),
+        (~F.col("_first.sentence").eqNullSafe(F.col("_current.sentence"))).alias("sentence_changed"),
     )
 
 
