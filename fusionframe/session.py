@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +17,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables.
 
-    The folder comes from ``spark.checkpoint.dir``. On a cluster that setting
-    names shared storage and must be set by whoever runs the job. Only when it
-    is unset (a local session, as in tests) a fresh local folder is created and
-    set, so that ``DataFrame.checkpoint`` and written tables have a home.
+    The folder comes from ``spark.checkpoint.dir`` and may be a path or a URI.
+    On a cluster that setting names shared storage and must be set by whoever
+    runs the job; without it this raises a ``ValueError``. Only a session on a
+    local master gets a fresh local folder instead.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a shared folder on {master}")
         current = tempfile.mkdtemp(prefix="fusionframe-")
         spark.conf.set(CHECKPOINT_CONF, current)
     jsc = spark.sparkContext._jsc
@@ -30,6 +35,15 @@ def work_dir(spark: SparkSession) -> str:
     return current
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the work folder and read it back: a
+    result that is used more than once, with its lineage cut, on storage that
+    outlives executors."""
+    path = job_dir(df.sparkSession, name, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """A folder for one job under the work folder.
 
@@ -45,7 +59,8 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
 def source_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """A job's folder for one input folder: tables a job keeps between runs
     (a store, a stream's progress) belong to the source they were built from."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    known = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(known.encode()).hexdigest()[:12]
     return os.path.join(job_dir(spark, name), tag)
 
 
@@ -83,18 +98,15 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Operators that run Python on executors call this before building their
-    plan: the package is zipped into the work folder and added with
-    ``addPyFile``, so executors receive it from Spark itself.
+    plan: the package is zipped into a temporary folder of the driver and added
+    with ``addPyFile``, so executors receive it from Spark itself.
     """
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(job_dir(spark, "pyfiles", fresh=True), "fusionframe.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="fusionframe-"), "fusionframe.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for f in files:

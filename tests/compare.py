@@ -1,11 +1,13 @@
-"""Order-free comparison of a Spark result with a DuckDB result."""
+"""Order-free comparison of a Spark result with a DuckDB result over the same tables."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import os
 
+import duckdb
 import numpy as np
 
 PLACES = 6
@@ -72,3 +74,14 @@ def assert_same(df, con, sql, tol=1e-6):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view per parquet table of ``data_dir``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for f in sorted(os.listdir(data_dir)):
+        if f.endswith(".parquet"):
+            name = f[: -len(".parquet")]
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
+    return con

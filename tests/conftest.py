@@ -1,5 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and a
-DuckDB connection with every table of a data folder registered as a view."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
@@ -7,7 +6,6 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -56,14 +54,3 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view per parquet table of ``data_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in sorted(os.listdir(data_dir)):
-        if f.endswith(".parquet"):
-            name = f[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, f)}')")
-    return con

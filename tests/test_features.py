@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from fusionframe.plans import features
 
 CASES = [

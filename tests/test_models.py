@@ -9,8 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from compare import assert_same
-from conftest import duck
+from compare import assert_same, duck
 from fusionframe.plans import features, lines, models
 
 ENCODERS = ("text", "audio", "visual")

@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import duck
+from compare import duck
 from fusionframe.operators import profiling
 from fusionframe.plans import lines
 
