@@ -37,7 +37,7 @@ _BASE = 0x9E3779B97F4A7C15
 _powers: dict[str, np.ndarray] = {}
 
 
-def _power(kind: str, n: int) -> np.ndarray:
+def powers(kind: str, n: int) -> np.ndarray:
     """Powers of the hash base, or of its inverse modulo 2**64."""
     have = _powers.get(kind)
     if have is None or len(have) < n:
@@ -97,8 +97,8 @@ class Texts:
         """64-bit hashes of byte runs; equal runs have equal hashes wherever they stand."""
         n = len(self.data)
         total = np.zeros(n + 1, np.uint64)
-        np.cumsum(values[self.data] * _power("base", n), out=total[1:])
-        return mixed((total[ends] - total[starts]) * _power("inverse", n + 1)[starts])
+        np.cumsum(values[self.data] * powers("base", n), out=total[1:])
+        return mixed((total[ends] - total[starts]) * powers("inverse", n + 1)[starts])
 
 
 def pieces(batch: pa.RecordBatch | pa.Table, column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
