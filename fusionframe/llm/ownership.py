@@ -120,6 +120,32 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "sour
     )
 
 
+def _masked(mask: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
+                at, kept = 0, []
+                for x in sorted(spans or (), key=lambda x: x["start"]):
+                    if x["start"] >= at:
+                        kept += [text[at : x["start"]], mask]
+                    at = max(at, x["end"])
+                out.append("".join([*kept, text[at:]]) if kept else text)
+            names = [n for n in batch.schema.names if n != "_spans"]
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string()) if n == "text" else batch.column(n) for n in names], names)
+
+    return run
+
+
+def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "source", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every reported span of ``text`` replaced by ``mask``."""
+    key = F.concat_ws(":", F.xxhash64("doc_id"), F.xxhash64("text"))
+    found = secret_spans(docs.select(key.alias("doc_id"), "text", *{owner, repository}), owner, repository)
+    found = found.where(F.size("found") > 0).select(F.col("doc_id").alias("_key"), F.transform("found", lambda x: F.struct(x.start.alias("start"), x.end.alias("end"))).alias("_spans"))
+    held = docs.withColumn("_key", key).join(found.dropDuplicates(["_key"]), "_key", "left").select(*docs.columns, "_spans")
+    return held.mapInArrow(_masked(mask), docs.schema)
+
+
 def corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document, with owner-specific ones told apart from copied examples."""
     return secret_spans(read_table(spark, data_dir, "documents")).drop("found")

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fusionframe.llm.text import CAPITALS, EXACT, NOT_SPACE, Texts, mixed, pieces, remainder
 from fusionframe.session import ship_package
@@ -162,11 +163,10 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.output(rows) / self.temperature, -30, 30)))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> DataFrame:
-    """Score ``docs`` (doc_id, text) after learning from ``labels`` (doc_id, quality 0 or 1).
+def with_quality(docs: DataFrame, labels: DataFrame, into: str = "score", fit: Fit = Fit()) -> DataFrame:
+    """``docs`` (doc_id, text and any others) with a score from 0 to 1 in the column ``into``, learnt from ``labels`` (doc_id, quality 0 or 1).
 
-    Returns doc_id and score, from 0 to 1, one row per row of ``docs``. Without
-    any usable label all scores are 0.5.
+    Without any usable label all scores are 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -193,9 +193,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> Data
             for part in pieces(batch):
                 model = network.value
                 scores = model.probability(pooled(Texts(part.column("text")), vectors.value)) if model else np.full(part.num_rows, 0.5)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, into])
+
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(into, T.DoubleType())]))
 
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+
+def quality_scores(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> DataFrame:
+    """doc_id and score of each row of ``docs``."""
+    return with_quality(docs.select("doc_id", "text"), labels, "score", fit).select("doc_id", "score")
 
 
 def held_out() -> Column:

@@ -3,7 +3,7 @@
 import hashlib
 import re
 
-from fusionframe.llm.ownership import secret_spans
+from fusionframe.llm.ownership import mask_secrets, secret_spans
 
 ASSIGN = re.compile(r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -30,3 +30,5 @@ def test_spans_and_owners(spark):
     spans = " ".join(r.spans for r in got)
     assert spans.count("random") == 1 and f"random:{texts[0].index(live)}:" in spans
     assert secret_spans(docs.limit(0)).collect() == []
+    masked = {r.source: r.text for r in mask_secrets(docs).collect()}
+    assert masked["s0"] == "é [secret]' and [secret]" and masked["s2"] is None and masked["s6"] == example and len(masked) == len(texts)
