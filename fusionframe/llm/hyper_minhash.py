@@ -199,7 +199,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     near = written(pairs.mapInArrow(_likely(threshold), "a long, b long"), "near-pairs")
 
     sought = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
-    texts = written(docs.select(F.col("doc_id").cast("long"), "text").join(sought, "doc_id"), "near-texts")
+    # The ids grow with the corpus, so they meet the texts in a shuffle at every size.
+    texts = written(docs.select(F.col("doc_id").cast("long"), "text").join(sought.hint("merge"), "doc_id"), "near-texts")
     both = near
     for side in ("a", "b"):
         both = both.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"{side}_text")), side)
