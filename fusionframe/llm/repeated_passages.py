@@ -4,12 +4,13 @@ A byte goes when a string of ``length`` bytes around it also starts in a documen
 with a smaller doc_id. Strings are matched as bytes, within documents, on whole
 texts, and always on the texts as they came in.
 
-No text is compared with all others. Of every ``length`` bytes, the 16 bytes with
-the smallest hash are an anchor, so documents that share a passage share its
-anchors. Documents are dealt into blocks; a block asks once for each distinct
-anchor whether another block has it too. The pieces of text around shared anchors
-go to one shard per anchor, each distinct piece once per block. Every shard sorts
-its pieces into a suffix array, where equal strings are neighbours, and finds the
+No text is compared with all others. Whole copies of an earlier text are found
+by hash and leave at once. Of every ``length`` bytes, the 16 bytes with the
+smallest hash are the anchor, so equal strings have equal anchors. Documents are
+dealt into blocks; a block asks once for each distinct anchor whether another
+block has it too. The pieces of text that share their anchor with others go to
+one shard per anchor, each distinct piece once per block. Every shard sorts its
+pieces into a suffix array, where equal strings are neighbours, and finds the
 smallest doc_id of each string.
 
 A null text is an empty one. Rows with equal doc_id don't remove each other's
@@ -34,57 +35,63 @@ from fusionframe.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 16
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
+#: Shards for each block; sorting a shard takes about 60 bytes of memory for each of its own.
+SHARDS = 2
 #: Stands for a missing doc_id, after all others.
 LAST = 2**63 - 1
 
 ASKED_SCHEMA = "bucket int, block int, anchors binary"
-SHARED_SCHEMA = "block int, anchors binary"
 SORTED_SCHEMA = "doc_id long, key long, n_bytes long, sha256 string, text string, shard int, start int, end int, piece binary"
 SPAN_SCHEMA = "doc_id long, key long, start int, end int"
 
 
-def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
-    """``best`` of each value and the ``width - 1`` after it; the last ones have fewer."""
-    out, have = values.copy(), 1
-    while have < width:
-        step = min(have, width - have)
-        out[:-step] = best(out[:-step], out[step:])
-        have += step
-    return out
-
+def anchored(texts: Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and anchor of pieces that together hold every string of ``length`` bytes of all texts.
 
-def anchors(texts: Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of the anchors of all texts: every ``length`` bytes within a text hold one, which depends on those bytes alone."""
+    A piece is a run of strings with one anchor. In text that repeats itself
+    runs can be long; they are cut so that a piece holds ``length`` strings at most.
+    """
     n = len(texts.data)
-    if n < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     padded = np.append(texts.data, np.zeros(ANCHOR, np.uint8))
     words = np.empty(n + 8, np.uint64)
     for k in range(8):
         words[k::8] = padded[k : k + len(words[k::8]) * 8].view("<u8")
-    hashes = mixed(words[:n] + mixed(words[8:])) | np.uint64(1)
-    least = _sliding(hashes, length - ANCHOR + 1, np.minimum)
-    left = np.repeat(texts.ends, np.diff(texts.bounds)) - np.arange(n)
-    least[left < length] = 0
-    chosen = np.flatnonzero(_sliding(least[::-1], length - ANCHOR + 1, np.maximum)[::-1] == hashes)
-    return chosen, hashes[chosen]
+    least = mixed(words[:n] + mixed(words[8:]))
+    have, width = 1, length - ANCHOR + 1
+    while have < width:
+        step = min(have, width - have)
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        have += step
+    at = np.flatnonzero(np.repeat(texts.ends, np.diff(texts.bounds)) - np.arange(n) >= length)
+    new = np.ones(len(at), bool)
+    new[1:] = (at[1:] != at[:-1] + 1) | (least[at[1:]] != least[at[:-1]])
+    run = np.flatnonzero(new)
+    new |= (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % length == 0
+    first = np.flatnonzero(new)
+    return at[first], at[np.append(first[1:], len(at)) - 1] + length if len(at) else at, least[at[first]]
+
+
+def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    return (((anchors >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+def _without(table: pa.Table, copies: pa.Table) -> pa.Table:
+    """The rows of a block that aren't copies of an earlier text."""
+    one, other = (mixed(t.column("doc_id").to_numpy().view(np.uint64)) + t.column("key").to_numpy().view(np.uint64) for t in (table, copies))
+    return table.filter(pa.array(~np.isin(one, other)))
 
 
 def _ask(buckets: int, length: int):
-    """The distinct anchors of a block, by bucket."""
+    """The distinct anchors of a block by bucket, as their last 32 bits; anchors that agree by chance only send a piece too many."""
 
-    def run(table: pa.Table) -> pa.Table:
-        found = [np.unique(anchors(Texts(part.column("text")), length)[1]) for part in pieces(table)]
-        found = np.unique(np.concatenate(found))
+    def run(table: pa.Table, copies: pa.Table) -> pa.Table:
+        found = [np.unique(anchored(Texts(part.column("text")), length)[2]) for part in pieces(_without(table, copies))]
+        found = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]))
         home = _bucket(found, buckets)
         first = groups_of(home)
-        parts = [x.tobytes() for x in np.split(found, first[1:])] if len(first) else []
-        block = table.column("block")[0].as_py()
+        parts = [np.unique(x.astype(np.uint32)).tobytes() for x in np.split(found, first[1:])] if len(first) else []
+        block = table.column("block")[0].as_py() if table.num_rows else 0
         return pa.table({"bucket": pa.array(home[first], pa.int32()), "block": pa.array([block] * len(parts), pa.int32()), "anchors": pa.array(parts, pa.binary())})
 
     return run
@@ -92,12 +99,11 @@ def _ask(buckets: int, length: int):
 
 def _answer(table: pa.Table) -> pa.Table:
     """For each block of a bucket, its anchors that another block has too."""
-    held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("anchors")]
+    held = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("anchors")]
     every = np.sort(np.concatenate(held))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    found = [x[np.isin(x, shared, assume_unique=True)] for x in held]
-    some = [k for k, x in enumerate(found) if len(x)]
-    return pa.table({"block": table.column("block").combine_chunks().take(pa.array(some, pa.int64())), "anchors": pa.array([found[k].tobytes() for k in some], pa.binary())})
+    found = [x[np.isin(x, shared, assume_unique=True)].tobytes() for x in held]
+    return pa.table({"bucket": table.column("bucket"), "block": table.column("block"), "anchors": pa.array(found, pa.binary())})
 
 
 def merged(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,18 +118,19 @@ def merged(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return owner[first], starts[first], reach[np.append(first[1:], len(owner)) - 1] if len(first) else ends
 
 
-def _sort_out(buckets: int, length: int):
+def _sort_out(buckets: int, shards: int, length: int):
     """Split a block: digests of texts that share nothing; the others with the pieces around their shared anchors."""
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in answers.column("anchors"))]))
-        found, row = [], 0
+        table = _without(table, answers.filter(answers.column("anchors").is_null()))
+        answers = answers.filter(answers.column("anchors").is_valid())
+        shared = np.concatenate([np.zeros(0, np.uint64), *(
+            np.frombuffer(x.as_buffer(), np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, x in zip(answers.column("bucket").to_pylist(), answers.column("anchors")))])
+        found, row = [(*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2)], 0
         for part in pieces(table):
             texts = Texts(part.column("text"))
-            at, hashes = anchors(texts, length)
-            doc = np.searchsorted(texts.ends, at, "right")
-            starts = np.maximum(at - length + ANCHOR, texts.starts[doc])
-            ends = np.minimum(at + length, texts.ends[doc])
+            starts, ends, hashes = anchored(texts, length)
+            doc = np.searchsorted(texts.ends, starts, "right")
             found.append((doc + row, starts - texts.starts[doc], ends - texts.starts[doc], hashes, texts.hashes(starts, ends, EXACT)))
             row += part.num_rows
         doc, starts, ends, hashes, content = (np.concatenate(x) for x in zip(*found))
@@ -132,7 +139,7 @@ def _sort_out(buckets: int, length: int):
         same = hashes[order][1:] == hashes[order][:-1]
         within = np.zeros(len(doc), bool)
         within[order[1:][same]] = within[order[:-1][same]] = True
-        kept = np.flatnonzero(within | np.isin(hashes, shared))
+        kept = np.flatnonzero(within | np.isin((hashes & np.uint64(2**32 - 1)) | (_bucket(hashes, buckets).astype(np.uint64) << np.uint64(32)), shared))
         doc, starts, ends, hashes, content = (x[kept] for x in (doc, starts, ends, hashes, content))
 
         # Of equal pieces, only the one of the smallest doc_id goes on; the others are repeats of it.
@@ -160,7 +167,7 @@ def _sort_out(buckets: int, length: int):
             "n_bytes": filled(pa.int64(), sizes, None, None),
             "sha256": filled(pa.string(), shas, None, None),
             "text": filled(pa.string(), [t if k in held else None for k, t in enumerate(texts)], None, None),
-            "shard": filled(pa.int32(), None, _bucket(hashes[sent], buckets), None),
+            "shard": filled(pa.int32(), None, _bucket(hashes[sent], shards), None),
             "start": filled(pa.int32(), None, starts[sent], again[1]),
             "end": filled(pa.int32(), None, ends[sent], again[2]),
             "piece": filled(pa.binary(), None, [held[d][a:b] for d, a, b in zip(doc[sent].tolist(), starts[sent].tolist(), ends[sent].tolist())], None),
@@ -227,13 +234,18 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"length must be {ANCHOR + 8} or more")
     ship_package(docs.sparkSession)
     blocks = text_bytes(docs) // BLOCK_BYTES + 1
-    buckets = blocks
     held = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("key"), "text")
-    # Both uses of the dealt texts read the same shuffle.
-    dealt = held.withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
-    asked = dealt.groupBy("block").applyInArrow(_ask(buckets, length), ASKED_SCHEMA)
-    answers = asked.groupBy("bucket").applyInArrow(_answer, SHARED_SCHEMA)
-    parts = written(dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_sort_out(buckets, length), SORTED_SCHEMA), "passages")
+    held = held.withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), F.lit(blocks)).cast("int"))
+
+    same = ["key", "hash", "n_bytes"]
+    sized = held.where(F.octet_length("text") >= length).select("block", "doc_id", "key", F.hash("text").alias("hash"), F.octet_length("text").cast("long").alias("n_bytes"))
+    copies = written(sized.join(sized.groupBy(same).agg(F.min("doc_id").alias("first")), same).where("doc_id > first").select("block", "doc_id", "key", "n_bytes"), "whole-copies")
+
+    # All uses of the dealt texts read the same shuffle.
+    dealt = held.repartition(blocks, "block").groupBy("block")
+    asked = dealt.cogroup(copies.groupBy("block")).applyInArrow(_ask(blocks, length), ASKED_SCHEMA)
+    answers = asked.groupBy("bucket").applyInArrow(_answer, ASKED_SCHEMA).unionByName(copies.select("block", "doc_id", "key"), allowMissingColumns=True)
+    parts = written(dealt.cogroup(answers.groupBy("block")).applyInArrow(_sort_out(blocks, SHARDS * blocks, length), SORTED_SCHEMA), "passages")
 
     found = parts.where("shard is not null").select("doc_id", "key", "shard", "start", "end", "piece").groupBy("shard").applyInArrow(_find_repeats(length), SPAN_SCHEMA)
     spans = found.unionByName(parts.where("shard is null and start is not null").select("doc_id", "key", "start", "end"))
@@ -241,7 +253,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = "array<struct<start:int,end:int>>"
     cut = parts.where("text is not null").select("doc_id", "key", "n_bytes", "text").join(spans, ["doc_id", "key"], "left").mapInArrow(_cut, f"doc_id long, n_bytes long, removed {kind}, kept_sha256 string")
     whole = parts.where("sha256 is not null").select("doc_id", "n_bytes", F.array().cast(kind).alias("removed"), F.col("sha256").alias("kept_sha256"))
-    return whole.unionByName(cut).withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
+    gone = copies.select("doc_id", "n_bytes", F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end"))).cast(kind).alias("removed"), F.sha2(F.lit(""), 256).alias("kept_sha256"))
+    return whole.unionByName(cut).unionByName(gone).withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:

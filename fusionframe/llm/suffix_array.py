@@ -45,7 +45,7 @@ class Buckets:
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """The order of all suffixes, given the leftmost smaller ones in theirs."""
-        order = np.full(len(self.text), -1, np.int64)
+        order = np.full(len(self.text), -1, np.int32)
         head, tail = self.bounds[:-1].copy(), self.bounds[1:] - 1
         placed = tail.copy()
         self._append(order, placed, seeds[::-1], -1)
@@ -106,7 +106,7 @@ def common_prefix_reaches(data: np.ndarray, order: np.ndarray, length: int) -> n
     Common prefixes are permuted: each is worked out at its suffix's place in
     the text, eight bytes at a time.
     """
-    before = np.full(len(data) + 1, -1, np.int64)
+    before = np.full(len(data) + 1, -1, np.int32)
     before[order[1:]] = order[:-1]
     padded = np.concatenate([data, np.zeros(length + 16, np.uint8)])
     words = np.empty(len(padded) - 8, np.uint64)

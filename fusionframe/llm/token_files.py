@@ -71,12 +71,13 @@ class LibraryEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def _learn(self, plain: list[str]) -> None:
-        """Ids of plain words, a thousand in one text: a call for each word would take longer than encoding it."""
-        texts = [plain[at : at + 1000] for at in range(0, len(plain), 1000)]
+    def _learn(self, parts: list[str]) -> None:
+        """Ids of new parts, a thousand in one text: a call for each would take longer than encoding it."""
+        texts = [parts[at : at + 1000] for at in range(0, len(parts), 1000)]
         for words, found in zip(texts, self.tokenizer.encode_batch([" ".join(x) for x in texts], add_special_tokens=False)):
-            ids, owner = np.array(found.ids, self.kind).tobytes(), np.array(found.word_ids)
-            bounds = (self.kind.itemsize * np.searchsorted(owner, np.arange(len(words) + 1))).tolist()
+            ids, places = np.array(found.ids, self.kind).tobytes(), np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+            bounds = (self.kind.itemsize * np.searchsorted(places, starts)).tolist()
             self.parts.update((w, ids[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -89,9 +90,7 @@ class LibraryEncoder:
         halves = {w: (w[:-1].lower(), w[-1]) if w[-1] in ",." and w[:-1].isascii() and w[:-1].isalpha() else (w.lower() if w.isascii() and w.isalpha() else w, "") for w in new}
         missing = {p for pair in halves.values() for p in pair}.difference(self.parts, [""])
         self.parts[""] = b""
-        self._learn([p for p in missing if p.isascii() and p.isalpha()])
-        rest = [p for p in missing if p not in self.parts]
-        self.parts.update(zip(rest, self._ids(rest)))
+        self._learn(list(missing))
         self.words.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in halves.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
