@@ -174,7 +174,7 @@ class HourlyLinesStream:
         )
 
     def run(self, folder: str, glob: str = "*.parquet") -> DataFrame:
-        stream = (file_stream(self.spark, folder, glob).withWatermark("recorded_at", self.LATE_AFTER)
+        stream = (file_stream(self.spark, folder, glob).withWatermark("loaded_at", self.LATE_AFTER)
                   .dropDuplicatesWithinWatermark(["line_id"]))
         run_available(stream, self.handle, os.path.join(self.root, "_checkpoint"))
         return self.hourly(self.counts.read())

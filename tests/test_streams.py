@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from compare import spark_rows
+from fusionframe.session import source_dir
+from fusionframe.plans import streams
 from fusionframe.plans import features, lines, logs
 from fusionframe.streaming.jobs import EpochMetricsStream, FeatureUpsertStream, HourlyLinesStream, LineIngestStream
 
@@ -97,3 +99,14 @@ def test_hourly_line_stream(spark, small_dir):
         F.sum(F.when(F.col("key").endswith("_u"), 1).otherwise(0)).cast("bigint").alias("utterances"),
         F.countDistinct("speaker").alias("speakers"))
     _same(out, want, ["window_start", "lines", "utterances", "speakers"])
+
+
+def test_streams_read_tables_of_several_files_and_set_late_rows_aside(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(os.path.join(small_dir, "dialogue_lines.parquet"))
+    for since, until in (("2026-01-01", "2026-03-01"), ("2026-03-01", "2026-05-01"), ("2026-05-01", "2027-01-01")):
+        arrived = lines.filter(f"loaded_at >= '{since}' AND loaded_at < '{until}'").coalesce(1)
+        arrived.write.mode("append").parquet(str(tmp_path / "dialogue_lines.parquet"))
+    assert streams.lines_per_hour_stream(spark, str(tmp_path)).count() > 0
+    late = os.path.join(source_dir(spark, "lines_per_hour_stream", str(tmp_path)), "late")
+    expected = lines.filter("loaded_at > recorded_at + INTERVAL 24 HOURS").select("line_id").distinct().count()
+    assert spark.read.parquet(late).select("line_id").distinct().count() == expected > 0
