@@ -53,10 +53,13 @@ def weight_change_per_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     return CK.weight_change(_weights(spark, data_dir))
 
 
-def scored_examples(spark: SparkSession, data_dir: str, run_id: str, epoch: int | None) -> DataFrame:
-    """Every assembled utterance example scored by one stored checkpoint."""
+def scored_examples(spark: SparkSession, data_dir: str, run_id: str, epoch: int | None,
+                    keys: DataFrame | None = None) -> DataFrame:
+    """Assembled utterance examples scored by one stored checkpoint: all of
+    them, or only those in a key set."""
     params = CK.load_model(_weights(spark, data_dir), run_id, epoch)
-    return score(examples(spark, data_dir), params, extra=("label",))
+    wanted = examples(spark, data_dir)
+    return score(wanted if keys is None else select_keys(wanted, keys), params, extra=("label",))
 
 
 def score_fusion(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
@@ -91,7 +94,7 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, set_name: str = HOLDOUT
                      run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
     """One summary row for the examples named in a key set."""
     keys = read_table(spark, data_dir, "key_sets").filter(F.col("set_name") == set_name)
-    scored = with_decisions(select_keys(scored_examples(spark, data_dir, run_id, epoch), keys))
+    scored = with_decisions(scored_examples(spark, data_dir, run_id, epoch, keys))
     s = MT.summary(MT.confusion(scored))
     spark_rows = s.select(F.lit(set_name).alias("set_name"), F.col("rows"), "accuracy", F.col("f1").alias("weighted_f1"))
     empty = spark.createDataFrame([(set_name, 0, None, None)], "set_name string, rows bigint, accuracy double, weighted_f1 double")

@@ -61,7 +61,8 @@ def checked_tensors(weights: DataFrame, run_id: str, epoch: int | None) -> DataF
         raise ValueError(f"no model tensors stored for run {run_id!r} epoch {epoch!r}")
     bad = F.size("values") != shape_product()
     msg = F.concat(F.lit("tensor "), F.col("name"), F.lit(" holds a number of values that does not match its shape"))
-    checked = rows.withColumn("values", F.when(bad, F.raise_error(msg)).otherwise(F.col("values")))
+    # As a filter, the check runs whichever columns are read, and for counts too.
+    checked = rows.filter(F.when(bad, F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))
     two_d = F.size("shape") == 2
     return checked.select(
         "name",
