@@ -51,6 +51,8 @@ def anchored(texts: Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
 
     A piece is a run of strings with one anchor. In text that repeats itself
     runs can be long; they are cut so that a piece holds ``length`` strings at most.
+    The smallest of many hashes lie close together, so anchors are mixed again:
+    equal ones stay equal, and all spread evenly over buckets and shards.
     """
     n = len(texts.data)
     padded = np.append(texts.data, np.zeros(ANCHOR, np.uint8))
@@ -69,7 +71,7 @@ def anchored(texts: Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     run = np.flatnonzero(new)
     new |= (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % length == 0
     first = np.flatnonzero(new)
-    return at[first], at[np.append(first[1:], len(at)) - 1] + length if len(at) else at, least[at[first]]
+    return at[first], at[np.append(first[1:], len(at)) - 1] + length if len(at) else at, mixed(least[at[first]])
 
 
 def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
