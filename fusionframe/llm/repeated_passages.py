@@ -21,7 +21,6 @@ kept whole.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +41,9 @@ SHARDS = 2
 LAST = 2**63 - 1
 
 ASKED_SCHEMA = "bucket int, block int, anchors binary"
-SORTED_SCHEMA = "doc_id long, key long, n_bytes long, sha256 string, text string, shard int, start int, end int, piece binary"
+PIECE_SCHEMA = "doc_id long, key long, shard int, start int, end int, piece binary"
 SPAN_SCHEMA = "doc_id long, key long, start int, end int"
+REMOVED = "array<struct<start:int,end:int>>"
 
 
 def anchored(texts: Texts, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,10 +78,14 @@ def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
     return (((anchors >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
 
 
+def _rows(table: pa.Table) -> np.ndarray:
+    """One value for each row of a text, from its doc_id and key."""
+    return mixed(table.column("doc_id").to_numpy().view(np.uint64)) + table.column("key").to_numpy().view(np.uint64)
+
+
 def _without(table: pa.Table, copies: pa.Table) -> pa.Table:
     """The rows of a block that aren't copies of an earlier text."""
-    one, other = (mixed(t.column("doc_id").to_numpy().view(np.uint64)) + t.column("key").to_numpy().view(np.uint64) for t in (table, copies))
-    return table.filter(pa.array(~np.isin(one, other)))
+    return table.filter(pa.array(~np.isin(_rows(table), _rows(copies))))
 
 
 def _ask(buckets: int, length: int):
@@ -121,7 +125,7 @@ def merged(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 
 def _sort_out(buckets: int, shards: int, length: int):
-    """Split a block: digests of texts that share nothing; the others with the pieces around their shared anchors."""
+    """The pieces of a block around shared anchors, and as rows without a piece the spans that repeat another text of the block."""
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = _without(table, answers.filter(answers.column("anchors").is_null()))
@@ -152,36 +156,29 @@ def _sort_out(buckets: int, shards: int, length: int):
         sent = order[first]
         again = merged(doc[repeat], starts[repeat], ends[repeat])
 
-        texts = [x or "" for x in table.column("text").to_pylist()]
-        is_open = np.zeros(len(ids), bool)
-        is_open[doc] = True
-        held = {int(k): texts[k].encode() for k in np.flatnonzero(is_open)}
-        sizes = [len(held[k]) if k in held else len(t.encode()) for k, t in enumerate(texts)]
-        shas = [None if k in held else hashlib.sha256(t.encode()).hexdigest() for k, t in enumerate(texts)]
-        n, m = len(sent), len(again[0])
-        rows = np.concatenate([np.arange(len(ids)), doc[sent], again[0]])
-
-        def filled(kind: pa.DataType, *columns) -> pa.ChunkedArray:
-            return pa.chunked_array([pa.nulls(size, kind) if x is None else pa.array(x, kind) for size, x in zip((len(ids), n, m), columns)], kind)
-
+        whole = Texts(table.column("text"))
+        raw, at = whole.data.tobytes(), whole.starts[doc[sent]]
+        held = [raw[a:b] for a, b in zip((at + starts[sent]).tolist(), (at + ends[sent]).tolist())]
+        rows = np.concatenate([doc[sent], again[0]])
         return pa.table({
             "doc_id": ids[rows], "key": keys[rows],
-            "n_bytes": filled(pa.int64(), sizes, None, None),
-            "sha256": filled(pa.string(), shas, None, None),
-            "text": filled(pa.string(), [t if k in held else None for k, t in enumerate(texts)], None, None),
-            "shard": filled(pa.int32(), None, _bucket(hashes[sent], shards), None),
-            "start": filled(pa.int32(), None, starts[sent], again[1]),
-            "end": filled(pa.int32(), None, ends[sent], again[2]),
-            "piece": filled(pa.binary(), None, [held[d][a:b] for d, a, b in zip(doc[sent].tolist(), starts[sent].tolist(), ends[sent].tolist())], None),
+            "shard": pa.array(np.concatenate([_bucket(hashes[sent], shards), keys[again[0]] % shards]), pa.int32()),
+            "start": pa.array(np.concatenate([starts[sent], again[1]]), pa.int32()),
+            "end": pa.array(np.concatenate([ends[sent], again[2]]), pa.int32()),
+            "piece": pa.chunked_array([pa.array(held, pa.binary()), pa.nulls(len(again[0]), pa.binary())]),
         })
 
     return run
 
 
 def _find_repeats(length: int):
-    """Spans of a shard's pieces whose strings stand in a document with a smaller doc_id."""
+    """Spans of a shard's pieces whose strings stand in a document with a smaller doc_id, and those that were known before."""
 
     def run(table: pa.Table) -> pa.Table:
+        known = table.filter(table.column("piece").is_null()).select(["doc_id", "key", "start", "end"])
+        table = table.filter(table.column("piece").is_valid())
+        if not table.num_rows:
+            return known
         # No UTF-8 text holds the byte 255, so no string goes beyond its piece.
         data = np.frombuffer(b"\xff".join(table.column("piece").to_pylist()), np.uint8)
         ids, keys, begin, end = (table.column(c).to_numpy() for c in ("doc_id", "key", "start", "end"))
@@ -200,31 +197,33 @@ def _find_repeats(length: int):
             order, owner = order[later], owner[later]
         starts = order - (bounds - sizes)[owner] + begin[owner]
         owner, starts, ends = merged(owner, starts, starts + length)
-        return pa.table({"doc_id": ids[owner], "key": keys[owner], "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
+        found = pa.table({"doc_id": ids[owner], "key": keys[owner], "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
+        return pa.concat_tables([known.cast(found.schema), found])
 
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join a text's spans and digest what lies outside them."""
-    names = ["doc_id", "n_bytes", "removed", "kept_sha256"]
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    for batch in batches:
-        removed, digests = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            held, joined, kept, at = text.encode(), [], hashlib.sha256(), 0
-            for x in sorted(spans or (), key=lambda x: x["start"]):
-                if joined and x["start"] <= joined[-1]["end"]:
-                    joined[-1]["end"] = max(joined[-1]["end"], x["end"])
-                else:
-                    joined.append(x)
-            for x in joined:
-                kept.update(held[at : x["start"]])
-                at = x["end"]
-            kept.update(held[at:])
-            removed.append(joined)
-            digests.append(kept.hexdigest())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(removed, kind), pa.array(digests, pa.string())], names)
+def _cut(table: pa.Table, spans: pa.Table) -> pa.Table:
+    """Join the spans of each text of a block and digest what lies outside them."""
+    known, row = np.unique(_rows(table), return_inverse=True)
+    owner, starts, ends = merged(np.searchsorted(known, _rows(spans)), *(spans.column(c).to_numpy().astype(np.int64) for c in ("start", "end")))
+    first, last = np.searchsorted(owner, row), np.searchsorted(owner, row, "right")
+    sizes, digests = [], []
+    for text, a, b in zip(table.column("text"), first.tolist(), last.tolist()):
+        held, kept, at = (text.as_py() or "").encode(), hashlib.sha256(), 0
+        for start, end in zip(starts[a:b].tolist(), ends[a:b].tolist()):
+            kept.update(held[at:start])
+            at = end
+        kept.update(held[at:])
+        sizes.append(len(held))
+        digests.append(kept.hexdigest())
+    bounds = np.append(0, np.cumsum(last - first))
+    at = np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], last - first)
+    removed = pa.StructArray.from_arrays([pa.array(starts[at], pa.int32()), pa.array(ends[at], pa.int32())], ["start", "end"])
+    return pa.table({
+        "doc_id": table.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()),
+        "removed": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), removed), "kept_sha256": pa.array(digests, pa.string()),
+    })
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -237,7 +236,8 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ship_package(docs.sparkSession)
     blocks = text_bytes(docs) // BLOCK_BYTES + 1
     held = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc_id"), F.coalesce(F.xxhash64("text"), F.lit(0)).alias("key"), "text")
-    held = held.withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), F.lit(blocks)).cast("int"))
+    block = F.pmod(F.xxhash64("doc_id", "key"), F.lit(blocks)).cast("int").alias("block")
+    held = held.select("*", block)
 
     same = ["key", "hash", "n_bytes"]
     sized = held.where(F.octet_length("text") >= length).select("block", "doc_id", "key", F.hash("text").alias("hash"), F.octet_length("text").cast("long").alias("n_bytes"))
@@ -247,16 +247,11 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     dealt = held.repartition(blocks, "block").groupBy("block")
     asked = dealt.cogroup(copies.groupBy("block")).applyInArrow(_ask(blocks, length), ASKED_SCHEMA)
     answers = asked.groupBy("bucket").applyInArrow(_answer, ASKED_SCHEMA).unionByName(copies.select("block", "doc_id", "key"), allowMissingColumns=True)
-    parts = written(dealt.cogroup(answers.groupBy("block")).applyInArrow(_sort_out(blocks, SHARDS * blocks, length), SORTED_SCHEMA), "passages")
-
-    found = parts.where("shard is not null").select("doc_id", "key", "shard", "start", "end", "piece").groupBy("shard").applyInArrow(_find_repeats(length), SPAN_SCHEMA)
-    spans = found.unionByName(parts.where("shard is null and start is not null").select("doc_id", "key", "start", "end"))
-    spans = spans.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    kind = "array<struct<start:int,end:int>>"
-    cut = parts.where("text is not null").select("doc_id", "key", "n_bytes", "text").join(spans, ["doc_id", "key"], "left").mapInArrow(_cut, f"doc_id long, n_bytes long, removed {kind}, kept_sha256 string")
-    whole = parts.where("sha256 is not null").select("doc_id", "n_bytes", F.array().cast(kind).alias("removed"), F.col("sha256").alias("kept_sha256"))
-    gone = copies.select("doc_id", "n_bytes", F.array(F.struct(F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end"))).cast(kind).alias("removed"), F.sha2(F.lit(""), 256).alias("kept_sha256"))
-    return whole.unionByName(cut).unionByName(gone).withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
+    parts = dealt.cogroup(answers.groupBy("block")).applyInArrow(_sort_out(blocks, SHARDS * blocks, length), PIECE_SCHEMA)
+    spans = parts.groupBy("shard").applyInArrow(_find_repeats(length), SPAN_SCHEMA)
+    spans = spans.unionByName(copies.select("doc_id", "key", F.lit(0).alias("start"), F.col("n_bytes").cast("int").alias("end")))
+    cut = dealt.cogroup(spans.select("*", block).groupBy("block")).applyInArrow(_cut, f"doc_id long, n_bytes long, removed {REMOVED}, kept_sha256 string")
+    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
