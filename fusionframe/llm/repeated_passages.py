@@ -35,8 +35,8 @@ from fusionframe.sources.tables import read_table
 LENGTH = 50
 ANCHOR = 16
 BLOCK_BYTES = 8_000_000
-#: Shards for each block; sorting a shard takes about 60 bytes of memory for each of its own.
-SHARDS = 2
+#: Shards for each block; sorting takes about 60 bytes of memory for each byte of a shard, and less time while they fit the processor's caches.
+SHARDS = 6
 #: Stands for a missing doc_id, after all others.
 LAST = 2**63 - 1
 
@@ -124,6 +124,16 @@ def merged(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return owner[first], starts[first], reach[np.append(first[1:], len(owner)) - 1] if len(first) else ends
 
 
+def earliest(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of some pieces are in a document with the smallest doc_id among those with equal content."""
+    order = np.lexsort((ids, content))
+    first = groups_of(content[order])
+    least = np.repeat(ids[order[first]], np.diff(np.append(first, len(order))))
+    found = np.empty(len(order), bool)
+    found[order] = ids[order] == least
+    return found
+
+
 def _sort_out(buckets: int, shards: int, length: int):
     """The pieces of a block around shared anchors, and as rows without a piece the spans that repeat another text of the block."""
 
@@ -148,12 +158,9 @@ def _sort_out(buckets: int, shards: int, length: int):
         kept = np.flatnonzero(within | np.isin((hashes & np.uint64(2**32 - 1)) | (_bucket(hashes, buckets).astype(np.uint64) << np.uint64(32)), shared))
         doc, starts, ends, hashes, content = (x[kept] for x in (doc, starts, ends, hashes, content))
 
-        # Of equal pieces, only the one of the smallest doc_id goes on; the others are repeats of it.
-        order = np.lexsort((starts, ids[doc], content))
-        first = groups_of(content[order])
-        least = np.repeat(ids[doc[order[first]]], np.diff(np.append(first, len(order))))
-        repeat = order[ids[doc[order]] > least]
-        sent = order[first]
+        # Of equal pieces, only those of the smallest doc_id go on; the others are repeats of them.
+        early = earliest(content, ids[doc])
+        sent, repeat = np.flatnonzero(early), np.flatnonzero(~early)
         again = merged(doc[repeat], starts[repeat], ends[repeat])
 
         whole = Texts(table.column("text"))
@@ -179,6 +186,10 @@ def _find_repeats(length: int):
         table = table.filter(table.column("piece").is_valid())
         if not table.num_rows:
             return known
+        content = np.fromiter(map(hash, table.column("piece").to_pylist()), np.int64, table.num_rows)
+        early = earliest(content, table.column("doc_id").to_numpy())
+        known = pa.concat_tables([known, table.filter(pa.array(~early)).select(known.column_names)])
+        table = table.filter(pa.array(early))
         # No UTF-8 text holds the byte 255, so no string goes beyond its piece.
         data = np.frombuffer(b"\xff".join(table.column("piece").to_pylist()), np.uint8)
         ids, keys, begin, end = (table.column(c).to_numpy() for c in ("doc_id", "key", "start", "end"))

@@ -72,7 +72,7 @@ def sorted_names(names: np.ndarray, reach: int, depth: int) -> np.ndarray:
         return names
     pairs = names * (len(names) + 1)
     pairs[:-reach] += names[reach:] + 1
-    order = np.argsort(pairs, kind="stable")
+    order = np.argsort(pairs)
     ranks = np.empty_like(names)
     ranks[order] = np.cumsum(np.append(False, pairs[order][1:] != pairs[order][:-1]))
     return sorted_names(ranks, 2 * reach, depth)
