@@ -8,7 +8,9 @@ import re
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -79,6 +81,13 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return df.repartition(max(1, int(target)))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 8) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a task holds the decoded media of a few rows at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are designed for; apply them when building a session."""
     return {
