@@ -24,13 +24,17 @@ def context_path(scene) -> F.Column:
     return F.concat(F.lit(CONTEXT_DIR + "/"), scene, F.lit("_c.mp4"))
 
 
-def clip_status() -> F.Column:
-    """'empty', 'corrupt' (no 'ftyp' at bytes 4-7), 'no_frames' or 'ok'."""
-    content = F.col("content")
+def clip_status(column: str = "content") -> F.Column:
+    """'empty', 'corrupt' (no 'ftyp' at bytes 4-7), 'no_frames' or 'ok', from a
+    clip's bytes. A scanned catalogue has only their ``header``; there, one that
+    is missing although the file has a size means 'unreadable'."""
+    content = F.col(column)
+    unreadable = content.isNull() & (F.col("size_bytes") > 0) & F.lit(column == "header")
     empty = (F.col("size_bytes") == 0) | content.isNull() | (F.octet_length(content) == 0)
     brand = F.substring(content, 5, 4)
     return (
-        F.when(empty, F.lit("empty"))
+        F.when(unreadable, F.lit("unreadable"))
+        .when(empty, F.lit("empty"))
         .when(F.coalesce(brand != F.lit(MP4_BRAND), F.lit(True)), F.lit("corrupt"))
         .when(F.col("n_frames") == 0, F.lit("no_frames"))
         .otherwise(F.lit("ok"))
@@ -44,9 +48,10 @@ def current_clips(clips: DataFrame) -> DataFrame:
     The status is computed before the shuffle, so clip bytes never leave the
     scan stage.
     """
-    flagged = clips.withColumn("status", clip_status()).withColumn(
+    leading = "header" if "header" in clips.columns else "content"
+    flagged = clips.withColumn("status", clip_status(leading)).withColumn(
         "empty", F.col("status") == "empty"
-    ).drop("content")
+    ).drop("content", "header")
     return latest_per_key(flagged, ["path"], ("modified_at", "clip_id"))
 
 

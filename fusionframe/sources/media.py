@@ -6,12 +6,13 @@ and ``context_videos/<scene>_c.mp4``. ``scan_media`` lists both with Spark's
 pruned from the scan), then, in the tasks, reads only the leading bytes of each
 file and asks an optional prober for its media facts. The result has the
 catalogue columns the media operators use (``clip_id, path, size_bytes,
-content, modified_at`` and the facts), with ``path`` relative to the data
-folder, as the naming rule expects, and ``file`` the full location.
+header, modified_at`` and the facts), with ``path`` relative to the data
+folder, as the naming rule expects, and ``file`` the full location. It has no
+``content``: decoders of scanned clips open the file.
 
-Files must be readable as local paths in the tasks (local disks or a shared
-mount); a file that cannot be opened gets empty leading bytes and so counts
-as empty. Spark's file listing skips names starting with ``_`` or ``.``.
+Clips may lie on local disks, shared mounts or a remote store that pyarrow's
+file systems know; one that cannot be opened has a null ``header`` and the
+status 'unreadable'. Spark's file listing skips names starting with ``_`` or ``.``.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +36,12 @@ HEADER_BYTES = 16
 FACTS = ("duration_s", "fps", "n_frames", "sample_rate", "channels")
 
 Prober = Callable[[str], dict]
-"""(local file path) -> media facts: any of duration_s, fps, n_frames,
+"""(local file path, or URI of a remote file) -> media facts: any of duration_s, fps, n_frames,
 sample_rate, channels; missing facts are null."""
 
 _SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
-    T.StructField("content", T.BinaryType()),
+    T.StructField("header", T.BinaryType()),
     T.StructField("duration_s", T.DoubleType()),
     T.StructField("fps", T.DoubleType()),
     T.StructField("n_frames", T.IntegerType()),
@@ -47,7 +49,7 @@ _SCHEMA = T.StructType([
     T.StructField("channels", T.IntegerType()),
 ])
 
-_ARROW = pa.schema([("file", pa.string()), ("content", pa.binary()), ("duration_s", pa.float64()),
+_ARROW = pa.schema([("file", pa.string()), ("header", pa.binary()), ("duration_s", pa.float64()),
                     ("fps", pa.float64()), ("n_frames", pa.int32()), ("sample_rate", pa.int32()),
                     ("channels", pa.int32())])
 
@@ -58,6 +60,16 @@ def local_path(uri: str) -> str:
     return unquote(u.path) if u.scheme in ("", "file") else uri
 
 
+def leading_bytes(path: str) -> bytes | None:
+    """The first bytes of a file, given by a local path or a URI; None when it cannot be read."""
+    try:
+        store, name = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+        with store.open_input_file(name) as f:
+            return f.read(HEADER_BYTES)
+    except (OSError, pa.ArrowException):
+        return None
+
+
 def ffprobe_prober(binary: str = "ffprobe") -> Prober:
     """Prober factory (pass the function itself as ``prober_factory``) that
     asks ffprobe on the executor for duration, frame rate, frame count,
@@ -117,11 +129,7 @@ def scan_media(spark: SparkSession, data_dir: str, prober_factory: Callable[[],
             out: dict[str, list] = {f.name: [] for f in _ARROW}
             for uri in b.column("file").to_pylist():
                 path = local_path(uri)
-                try:
-                    with open(path, "rb") as f:
-                        head = f.read(HEADER_BYTES)
-                except OSError:
-                    head = b""
+                head = leading_bytes(path)
                 facts = {}
                 if prober is not None and head:
                     try:
@@ -129,7 +137,7 @@ def scan_media(spark: SparkSession, data_dir: str, prober_factory: Callable[[],
                     except Exception:
                         facts = {}
                 out["file"].append(uri)
-                out["content"].append(head)
+                out["header"].append(head)
                 for k in FACTS:
                     out[k].append(facts.get(k))
             yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
@@ -138,6 +146,6 @@ def scan_media(spark: SparkSession, data_dir: str, prober_factory: Callable[[],
     facts = spread(listed.select("file")).mapInArrow(probe, _SCHEMA)
     out = listed.join(facts, "file")
     return out.select(
-        F.xxhash64("path").alias("clip_id"), "path", "file", "size_bytes", "content", "modified_at",
+        F.xxhash64("path").alias("clip_id"), "path", "file", "size_bytes", "header", "modified_at",
         *[F.col(c) for c in FACTS],
     )

@@ -24,6 +24,10 @@ task; files that are known to keep every row on one line can be read with
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +49,9 @@ HEADER_TO_COLUMN = {
     "SHOW": "show",
 }
 
+# A line with a cell KEY, which every header has.
+KEY_CELL = r'(^|,)\s*"?\s*KEY\s*"?\s*(,|$)'
+
 # Label header spellings, in order of preference.
 LABEL_HEADERS = ("Sarcasm", "sarcasm")
 
@@ -60,17 +67,28 @@ _CSV_OPTIONS = {
 }
 
 
-def header_names(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
-    """The header of a metadata file (or of the first file of a folder), with
-    surrounding spaces removed. Only the first row is read."""
-    raw = spark.read.options(header="false", multiLine=str(multi_line).lower(), **_CSV_OPTIONS).csv(path)
-    first = raw.limit(1).collect()
-    if not first:
-        raise ValueError(f"no header row in {path}")
-    return [("" if v is None else str(v)).strip() for v in first[0]]
-
+def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a folder (or the one file) by their header names, with
+    surrounding spaces removed. Empty files have no header and no rows.
 
-def label_header(names: list[str]) -> str | None:
+    The header is a file's first line with a cell ``KEY``; one text scan finds
+    it in all files, and only such lines leave the tasks.
+    """
+    location = F.col("_metadata.file_path").alias("file")
+    lines = spark.read.text(path).select(location, F.monotonically_increasing_id().alias("line"), "value")
+    first = lines.where(F.col("value").rlike(KEY_CELL)).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    headers = {r["file"]: tuple(n.strip() for n in next(csv.reader([r["header"]]))) for r in first.collect()}
+    listed = spark.read.format("binaryFile").load(path).where("length > 0").select(location).collect()
+    without = sorted(r["file"] for r in listed if r["file"] not in headers)
+    if without or not headers:
+        raise ValueError(f"metadata header has no KEY column: {without or path}")
+    out: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(headers):
+        out.setdefault(headers[file], []).append(file)
+    return out
+
+
+def label_header(names: Sequence[str]) -> str | None:
     """The label column of a header: ``Sarcasm`` if present, else ``sarcasm``."""
     for spelling in LABEL_HEADERS:
         if spelling in names:
@@ -84,19 +102,24 @@ def read_metadata(spark: SparkSession, path: str, na_values: tuple[str, ...] = P
     speaker, show, sarcasm`` (all text; absent columns are null), followed by
     any other header columns under their stripped names.
 
-    Cells equal to one of ``na_values`` become null. Column positions are
-    fixed by the header, so headers that differ only in case (both label
-    spellings) stay distinct.
+    Cells equal to one of ``na_values`` become null. Each file is read by its
+    own header, so files of a folder may order their columns differently or
+    lack some. Column positions are fixed by the header, so headers that differ
+    only in case (both label spellings) stay distinct.
     """
-    names = header_names(spark, path, multi_line)
-    if "KEY" not in names:
-        raise ValueError(f"metadata header has no KEY column: {names}")
+    parts = [_read_files(spark, files, names, na_values, multi_line) for names, files in files_by_header(spark, path).items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _read_files(spark: SparkSession, files: list[str], names: tuple[str, ...], na_values: tuple[str, ...],
+                multi_line: bool) -> DataFrame:
+    """Files that share one header."""
     # Every column is read by position under a name of our own, so that no
     # header spelling is renamed or merged by the reader.
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
     raw = (spark.read.schema(schema)
            .options(header="true", enforceSchema="true", multiLine=str(multi_line).lower(), **_CSV_OPTIONS)
-           .csv(path))
+           .csv(files))
     missing = list(na_values)
 
     def cell(i: int) -> F.Column:

@@ -9,7 +9,7 @@ import tempfile
 from pyspark import cloudpickle
 
 from fusionframe.operators import media as M
-from fusionframe.sources.media import HEADER_BYTES, scan_media
+from fusionframe.sources.media import HEADER_BYTES, leading_bytes, scan_media
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,7 +49,7 @@ def test_scan_media_builds_the_catalogue(spark):
     assert {"utterance_videos/1_10_u.mp4", "context_videos/1_10_c.mp4", "context_videos/1_20_c.mp4"} <= set(rows)
     assert "utterance_videos/notes.txt" not in rows and "utterance_videos/_draft_u.mp4" not in rows
     good = rows["utterance_videos/1_10_u.mp4"]
-    assert bytes(good["content"]) == GOOD[:HEADER_BYTES] and good["size_bytes"] == len(GOOD)
+    assert "content" not in scanned.columns and bytes(good["header"]) == GOOD[:HEADER_BYTES] and good["size_bytes"] == len(GOOD)
     assert good["file"].endswith("utterance_videos/1_10_u.mp4")
     assert (good["n_frames"], good["sample_rate"], good["duration_s"]) == (12, 16000, len(GOOD) / 10.0)
     assert len({r["clip_id"] for r in rows.values()}) == len(rows)
@@ -69,7 +69,17 @@ def test_scan_media_without_a_prober_or_a_folder(spark):
         f.write(GOOD)
     rows = scan_media(spark, root).collect()
     assert [r["path"] for r in rows] == ["context_videos/2_S01E01_007_c.mp4"]
-    assert rows[0]["n_frames"] is None and bytes(rows[0]["content"]) == GOOD[:HEADER_BYTES]
+    assert rows[0]["n_frames"] is None and bytes(rows[0]["header"]) == GOOD[:HEADER_BYTES]
+
+
+def test_a_clip_that_cannot_be_opened_is_not_an_empty_one(spark):
+    assert leading_bytes("/no/such/clip.mp4") is None and leading_bytes("nostore://host/clip.mp4") is None
+    clips = spark.createDataFrame(
+        [(1, "utterance_videos/1_10_u.mp4", 99, None), (2, "utterance_videos/1_20_u.mp4", 0, None)],
+        "clip_id long, path string, size_bytes long, header binary",
+    ).selectExpr("*", "5 AS n_frames", "timestamp'2026-01-01' AS modified_at")
+    status = {r["clip_id"]: r["status"] for r in M.current_clips(clips).collect()}
+    assert status == {1: "unreadable", 2: "empty"}
 
 
 def test_scanned_clips_open_at_their_full_location():

@@ -77,6 +77,19 @@ def test_label_column_is_chosen_per_file(spark):
     assert [(r["key"], r["label"], r["sentence"]) for r in neither.collect()] == [("1_1_u", 0, "hello")]
 
 
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark):
+    folder = write_file("KEY,SENTENCE,Sarcasm\n1_1_u,hello,1\n", "a.csv")
+    for name, text in (("b.csv", "sarcasm,Mood, KEY \n0,calm,1_2_u\n"), ("c.csv", "")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    rows = {r["key"]: (r["sentence"], r["sarcasm"], r["Mood"]) for r in M.read_metadata(spark, folder).collect()}
+    assert rows == {"1_1_u": ("hello", "1", None), "1_2_u": (None, "0", "calm")}
+    with open(os.path.join(folder, "d.csv"), "w") as f:
+        f.write("SENTENCE\nhi\n")
+    with pytest.raises(ValueError, match="d.csv"):
+        M.read_metadata(spark, folder)
+
+
 def test_missing_key_header_is_an_error(spark):
     with pytest.raises(ValueError):
         M.read_metadata(spark, write_file("SENTENCE,END_TIME\nhi,1\n"))
