@@ -41,6 +41,8 @@ MANTISSA = 10
 MARGIN = 4.0
 #: Documents on each side of a block comparison.
 BLOCK = 256
+#: Parts that a group of candidates is dealt into when its members look up its size.
+SALTS = 64
 #: Chance agreement of two registers for sets of equal size, times two to the number of mantissa bits.
 CHANCE = 0.16991948715973909
 
@@ -174,7 +176,10 @@ def _remaining_links(near: DataFrame, links: DataFrame, texts: DataFrame, thresh
     sizes = sizes.groupBy("group").agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("main"))
     # With all in one part nothing is left to link, and a group of two has been compared.
     open_groups = sizes.where("n > 2 and main.n < n").select("group", F.col("main.part").alias("main"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("stray_blocks"), F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    members = placed.join(open_groups, "group").withColumn("draw", F.abs(F.xxhash64("doc_id")))
+    # A group may hold a large share of all documents, so its members meet its size in many places.
+    salted = open_groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    members = placed.withColumn("draw", F.abs(F.xxhash64("doc_id"))).withColumn("salt", (F.col("draw") % SALTS).cast("int"))
+    members = members.join(salted, ["group", "salt"]).drop("salt")
     everyone = members.select("doc_id", "part", "group", F.lit(False).alias("stray"), F.explode(F.sequence(F.lit(1), F.col("stray_blocks"))).alias("i"), (F.col("draw") % F.col("blocks") + 1).alias("j"))
     strays = members.where("part != main").select("doc_id", "part", "group", F.lit(True).alias("stray"), (F.col("draw") % F.col("stray_blocks") + 1).alias("i"), F.explode(F.sequence(F.lit(1), F.col("blocks"))).alias("j"))
     return everyone.unionByName(strays).join(texts, "doc_id").groupBy("group", "i", "j").applyInArrow(_linked_blocks(threshold, width), "a long, b long")
