@@ -1,6 +1,6 @@
 """Keeping the current row per key.
 
-``latest_per_key`` is a hash aggregate with ``max_by`` over a struct, not a
+``latest_per_key`` is an aggregate with ``max_by`` over a struct, not a
 window: Spark combines map-side, so a key repeated on a third of all rows still
 sends one row per map task to the shuffle.
 """

@@ -74,8 +74,8 @@ def standardize_audio_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extracted vectors into the store kept in the work folder.
 
-    The store is versioned: each merge writes a new version partitioned by
-    modality, and invalid rows go to a quarantine table with their reason.
+    The store is versioned: each merge writes its own rows, partitioned by
+    modality, as a new version, and invalid rows go to a quarantine table with their reason.
     Rerunning with the same input yields an identical store.
     """
     store = feature_store.FeatureStore(spark, source_dir(spark, "feature_store", data_dir))
@@ -83,10 +83,6 @@ def upsert_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*FS.STORE_COLUMNS)
 
 
-def select_feature_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FS.STORE_COLUMNS).withColumn("modality", F.col("modality"))
-
-
 # DuckDB SQL that states what the feature-store jobs return, over the raw
 # ``feature_vectors`` and ``dialogue_lines`` tables registered as views.
 # Tests compare the jobs with it.

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from fusionframe.functions import keys as K
 from fusionframe.operators import lines as L
 from fusionframe.operators import metrics as MT
-from fusionframe.operators.dedupe import latest_per_key
 from fusionframe.sources.feature_store import FeatureStore
-from fusionframe.sources.versioned import VersionedTable
+from fusionframe.sources.versioned import KeyedTable, VersionedTable
 from fusionframe.streaming.common import batch_path, file_stream, run_available
 
 STREAM_LINE_COLUMNS = [
@@ -23,7 +22,7 @@ STREAM_LINE_COLUMNS = [
 class LineIngestStream:
     """Keeps a clean metadata table current from a stream of exported lines.
 
-    State is the current raw row per key, kept as a versioned table; each
+    State is the current raw row per key, kept as a keyed table; each
     micro-batch is merged in (latest loaded_at wins, ties to larger line_id,
     whatever the arrival order), and rows with a null or blank key go to the
     quarantine folder of that batch.
@@ -32,14 +31,12 @@ class LineIngestStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.state = VersionedTable(spark, os.path.join(root, "current_rows"))
+        self.state = KeyedTable(spark, os.path.join(root, "current_rows"), ["key"], L.LATEST_ORDER)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         good, bad = L.split_quarantine(batch)
         bad.write.mode("overwrite").parquet(batch_path(os.path.join(self.root, "quarantine"), batch_id))
-        prev = self.state.read(before=batch_id)
-        combined = good if prev is None else prev.unionByName(good)
-        self.state.commit(latest_per_key(combined, ["key"], L.LATEST_ORDER), batch_id)
+        self.state.merge(good, batch_id)
 
     def run(self, folder: str, glob: str = "*.parquet") -> DataFrame:
         run_available(file_stream(self.spark, folder, glob), self.handle, os.path.join(self.root, "_checkpoint"))
