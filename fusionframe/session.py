@@ -67,8 +67,9 @@ def source_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over ``partitions`` tasks (default: one per core of
-    the application) before heavy per-row Python work such as decoding media,
+    """Spread rows evenly over ``partitions`` tasks (default: the session's
+    ``spark.sql.shuffle.partitions``, which is set to suit the data, and one per
+    core of the application at least) before heavy per-row Python work such as decoding media,
     running an encoder or transcribing.
 
     Such a stage costs far more per row than moving the row, and its input
@@ -77,8 +78,8 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     tasks. The explicit count is kept by adaptive execution. Callers pass
     narrow rows (paths, indices, short text), never decoded media.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, int(target)))
+    spark = df.sparkSession
+    return df.repartition(partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 8) -> Iterator[pa.RecordBatch]:
