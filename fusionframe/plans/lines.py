@@ -115,11 +115,14 @@ def select_keys(spark: SparkSession, data_dir: str, set_name: str = "holdout_202
     return pick(L.utterances(clean), keys).select("key", "label")
 
 
-def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """64 token ids and an attention mask for every clean line's sentence."""
-    from fusionframe.operators.text import tokenize_text as tokenize
-
-    return tokenize(clean_table(spark, data_dir).select("key", "sentence")).select(
+def tokenize_text(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """64 token ids and an attention mask for every clean line's sentence, by the
+    text encoder's tokenizer file (default: ``byte_bpe_50k.json`` in the folder
+    that TOKENIZER_DIR names)."""
+    from fusionframe.operators.text import tokenize_with
+
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenize_with(clean_table(spark, data_dir).select("key", "sentence"), path).select(
         "key", "input_ids", "attention_mask")
 
 
