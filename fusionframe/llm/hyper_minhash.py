@@ -9,10 +9,11 @@ near the threshold are compared on their full shingle sets.
 
 Copies and near copies come in groups of any size, so no pairs are made within a
 group: documents with equal sets are one class from the start; within a band,
-members are compared with one hub only, the member that shares most bands with
-others. What a hub doesn't link, although another member might, is compared in
-blocks with the rest of its group, and yields at most one link for each part of
-the group.
+members are first compared with one hub, the member that shares most bands with
+others. What the hub doesn't link, although another member might, is compared in
+blocks with all that share the band, by registers; then what full sets leave
+apart is compared in blocks with the rest of its group. A block yields at most
+one link for each two parts of a group.
 
 A text with fewer words than a shingle is one shingle; a null text, or one
 without words, has none and is linked with nothing. Rows with the same doc_id
@@ -114,8 +115,13 @@ def estimate(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, other_sizes:
     return (one == other).mean(axis=1) - chance
 
 
+def _least(threshold: float) -> float:
+    """The smallest estimate of pairs that are compared in full."""
+    return threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+
+
 def _likely(threshold: float):
-    least = threshold - MARGIN * (threshold * (1 - threshold) / REGISTERS) ** 0.5
+    least = _least(threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,6 +149,28 @@ def _similar(threshold: float, width: int):
     return run
 
 
+def _likely_blocks(threshold: float):
+    """Pairs of a stray and another document of one block that come near the threshold, as few as join all parts that such pairs join."""
+    least = _least(threshold)
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, sizes, stray = (table.column(c).to_numpy() for c in ("doc_id", "size", "stray"))
+        parts = np.unique(table.column("part").to_numpy(), return_inverse=True)[1]
+        sketch = table.column("bands").combine_chunks().flatten().to_numpy().view(np.uint16).reshape(-1, REGISTERS)
+        found = []
+        for k in np.flatnonzero(stray):
+            near = estimate(sketch[k], sketch, sizes[k], sizes)
+            others = np.flatnonzero((near >= least) & (parts != parts[k]))
+            others = others[np.argsort(-near[others], kind="stable")]
+            joined, first = np.unique(parts[others], return_index=True)
+            found += [(ids[k], ids[j]) for j in others[first]]
+            parts[np.isin(parts, joined)] = parts[k]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
+
+    return run
+
+
 def _linked_blocks(threshold: float, width: int):
     """Links between the strays of one block and its other documents, at most one for each pair of parts."""
 
@@ -167,11 +195,8 @@ def _linked_blocks(threshold: float, width: int):
     return run
 
 
-def _remaining_links(near: DataFrame, links: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Links that hubs have missed, between parts of one group of candidates."""
-    groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
-    placed = written(groups.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")), "near-groups")
+def _open_blocks(placed: DataFrame) -> DataFrame:
+    """Blocks (group, i, j) in which the strays of each group, all outside its largest part, meet all its members (doc_id, part, group)."""
     sizes = placed.groupBy("group", "part").agg(F.count("*").alias("n"))
     sizes = sizes.groupBy("group").agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("main"))
     # With all in one part nothing is left to link, and a group of two has been compared.
@@ -182,7 +207,27 @@ def _remaining_links(near: DataFrame, links: DataFrame, texts: DataFrame, thresh
     members = members.join(salted, ["group", "salt"]).drop("salt")
     everyone = members.select("doc_id", "part", "group", F.lit(False).alias("stray"), F.explode(F.sequence(F.lit(1), F.col("stray_blocks"))).alias("i"), (F.col("draw") % F.col("blocks") + 1).alias("j"))
     strays = members.where("part != main").select("doc_id", "part", "group", F.lit(True).alias("stray"), (F.col("draw") % F.col("stray_blocks") + 1).alias("i"), F.explode(F.sequence(F.lit(1), F.col("blocks"))).alias("j"))
-    return everyone.unionByName(strays).join(texts, "doc_id").groupBy("group", "i", "j").applyInArrow(_linked_blocks(threshold, width), "a long, b long")
+    return everyone.unionByName(strays)
+
+
+def _parts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with the ``part`` that ``links`` put each doc_id in, by default its own."""
+    parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    return members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
+
+
+def _missed_pairs(near: DataFrame, members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs of ``members`` (a, band, key) that share a band whose hub is near to one of them at most."""
+    placed = written(_parts(near, members.select(F.col("a").alias("doc_id"), F.xxhash64("band", "key").alias("group"))), "band-parts")
+    sketched = classes.select(F.col("a").alias("doc_id"), "size", "bands")
+    return _open_blocks(placed).join(sketched, "doc_id").groupBy("group", "i", "j").applyInArrow(_likely_blocks(threshold), "a long, b long")
+
+
+def _remaining_links(near: DataFrame, links: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Links that likely pairs have missed, between parts of one group of candidates."""
+    groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    placed = written(_parts(links, groups), "near-groups")
+    return _open_blocks(placed).join(texts, "doc_id").groupBy("group", "i", "j").applyInArrow(_linked_blocks(threshold, width), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -201,7 +246,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     pairs = members.join(hubs, ["band", "key"]).where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("a").alias(side), F.col("size").alias(f"{side}_size"), F.col("bands").alias(f"{side}_bands")), side)
-    near = written(pairs.mapInArrow(_likely(threshold), "a long, b long"), "near-pairs")
+    near = written(pairs.mapInArrow(_likely(threshold), "a long, b long"), "hub-pairs")
+    near = written(near.unionByName(_missed_pairs(near, members, classes, threshold)).distinct(), "near-pairs")
 
     sought = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
     # The ids grow with the corpus, so they meet the texts in a shuffle at every size.

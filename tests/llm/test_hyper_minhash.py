@@ -52,3 +52,17 @@ def test_chains_and_odd_rows(spark):
     got = near_duplicates(docs, 2)
     assert {r[0]: tuple(r)[1:] for r in got.collect()} == plain(texts, 2)
     assert near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_near_copies_in_a_large_family(spark):
+    rng = random.Random(8)
+    texts = {}
+    for k in range(4000):  # one form with two wordings of each word, so that every phrase is common; every fifth text has a near copy
+        own = [rng.random() < 0.2 for _ in range(150)]
+        texts[k] = own
+        if k % 5 == 0:
+            at = rng.randrange(136)
+            texts[k + 10_000] = [x != (at <= j < at + 14) for j, x in enumerate(own)]
+    docs = spark.createDataFrame([(k, " ".join(f"w{j}-{x:d}" for j, x in enumerate(own))) for k, own in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, 2).collect()}
+    assert got == {k: k % 10_000 for k in texts}
