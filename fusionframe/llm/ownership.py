@@ -4,8 +4,10 @@ Base patterns (assigned passwords and keys, cloud access keys, long hex strings)
 are always reported. Other strings that look random may be live credentials or
 examples that everybody copies. For those, the hashes of all candidates are
 counted over the whole corpus by distinct repositories and owners: a string that
-only one or two owners have is reported as well, a widely copied one isn't. Only
-hashes of candidates leave the task that read a text.
+only one or two owners have, in a few repositories, is reported as well, a widely
+copied one isn't, even if all copies are one owner's. By default a document's
+source is its owner, and each document is a repository. Only hashes of candidates
+leave the task that read a text.
 
 Spans are in code points, with the end excluded; a span covers the whole match.
 A null text is an empty one. Every input row gives one row, repeated ones
@@ -37,6 +39,8 @@ RANDOM_LOOKING = re.compile("[A-Za-z0-9_-]{20,}")
 KINDS = [kind for kind, *_ in BASE] + ["random"]
 #: A candidate that more owners than this have is a copied example.
 OWNERS = 2
+#: So is one that stands in more repositories than this: an owner's own credential is reused in a few places only.
+REPOSITORIES = 10
 
 FOUND_SCHEMA = "row long, {key}, texts array<struct<start:int,end:int,kind:int,hash:string>>, base_sha256 string"
 
@@ -91,17 +95,18 @@ def _of_kind(kind: int, span: Column) -> Column:
     return span.kind == kind
 
 
-def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "source", owners: int = OWNERS) -> DataFrame:
+def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id", owners: int = OWNERS, repositories: int = REPOSITORIES) -> DataFrame:
     """One row per row of ``docs``: counts of the base kinds, their digest, and all reported spans.
 
-    ``found`` lists the reported spans as structs (start, end, kind, n_owners);
-    ``n_live`` counts those that at most ``owners`` owners have, ``n_copied`` the
-    rest.
+    ``found`` lists the reported spans as structs (start, kind, end, copied);
+    ``n_live`` counts those that at most ``owners`` owners have in at most
+    ``repositories`` repositories, ``n_copied`` the rest.
     """
     held = candidates(docs, owner, repository)
-    each = held.select("row", F.explode("texts").alias("t")).select("row", "t.*").join(ownership(held), "hash")
-    reported = each.where((F.col("kind") < len(BASE)) | (F.col("n_owners") <= owners))
-    by_row = reported.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "n_owners"))).alias("found"))
+    copied = (F.col("n_owners") > owners) | (F.col("n_repositories") > repositories)
+    each = held.select("row", F.explode("texts").alias("t")).select("row", "t.*").join(ownership(held).withColumn("copied", copied), "hash")
+    reported = each.where((F.col("kind") < len(BASE)) | ~F.col("copied"))
+    by_row = reported.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "copied"))).alias("found"))
     names = F.array(*map(F.lit, KINDS))
 
     def count(test: Callable[[Column], Column]) -> Column:
@@ -114,8 +119,8 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "sour
         *(count(partial(_of_kind, k)).alias(f"n_{kind}") for k, (kind, *_) in enumerate(BASE)),
         "base_sha256",
         F.array_join(F.transform("found", lambda x: F.concat_ws(":", F.get(names, x.kind), x.start, x.end)), ",").alias("spans"),
-        count(lambda x: x.n_owners <= owners).alias("n_live"),
-        count(lambda x: x.n_owners > owners).alias("n_copied"),
+        count(lambda x: ~x.copied).alias("n_live"),
+        count(lambda x: x.copied).alias("n_copied"),
         "found",
     )
 
@@ -137,10 +142,10 @@ def _masked(mask: str):
     return run
 
 
-def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "source", mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every reported span of ``text`` replaced by ``mask``."""
     key = F.concat_ws(":", F.xxhash64("doc_id"), F.xxhash64("text"))
-    found = secret_spans(docs.select(key.alias("doc_id"), "text", *{owner, repository}), owner, repository)
+    found = secret_spans(docs.select(key.alias("doc_id"), "text", F.col(owner).alias("owner"), F.col(repository).alias("repository")), "owner", "repository")
     found = found.where(F.size("found") > 0).select(F.col("doc_id").alias("_key"), F.transform("found", lambda x: F.struct(x.start.alias("start"), x.end.alias("end"))).alias("_spans"))
     held = docs.withColumn("_key", key).join(found.dropDuplicates(["_key"]), "_key", "left").select(*docs.columns, "_spans")
     return held.mapInArrow(_masked(mask), docs.schema)

@@ -32,3 +32,13 @@ def test_spans_and_owners(spark):
     assert secret_spans(docs.limit(0)).collect() == []
     masked = {r.source: r.text for r in mask_secrets(docs).collect()}
     assert masked["s0"] == "é [secret]' and [secret]" and masked["s2"] is None and masked["s6"] == example and len(masked) == len(texts)
+
+
+def test_example_copied_within_one_source(spark):
+    # Both strings are made up for this test.
+    live, example = "Qm47rTz0LkV8sWd2Yx5B", "SampleKey9876543210xyz"
+    texts = [f"page {k} shows {example}" for k in range(40)] + [f"set {live} here", f"and {live} there"]
+    docs = spark.createDataFrame([(k, t, "wiki") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.n_live for r in secret_spans(docs).collect()} == {k: int(k >= 40) for k in range(42)}
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    assert masked == dict(enumerate([*texts[:40], "set [secret] here", "and [secret] there"]))
