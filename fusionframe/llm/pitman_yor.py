@@ -1,18 +1,19 @@
 """Text probabilities from a hierarchical Pitman-Yor model of words.
 
-A context is the ending of the word before (its last byte, so that punctuation
-counts). Each context is a restaurant whose customers are the words seen after it
-and whose dishes are the distinct words; every table sends one customer on to the
-root restaurant, which all contexts share. Tables are sampled by Gibbs sweeps:
-the customers of a dish leave and are seated anew, given everybody else's tables.
+A context is the word before; a text's first word follows the end of a text. Each
+context is a restaurant whose customers are the words seen after it and whose
+dishes are the distinct words; every table sends one customer on to the root
+restaurant, which all contexts share. Tables are sampled by Gibbs sweeps: the
+customers of a dish leave and are seated anew, given everybody else's tables.
 Tables are averaged over the sweeps after the first ones, and with them the
 predictive probabilities. A word that no training text has stands for the one
 unknown word of the vocabulary; its probability is that of a new dish.
 
 Counts cover all training texts. Texts are dealt into blocks, and a block asks
-once for each of its distinct words and contexts, so a word that stands in every
-text costs a few entries per block. A word's counts in all contexts meet in one
-bucket, where they are seated; buckets only share totals per context.
+once for each of its distinct pairs of context and word. A word's counts in all
+contexts meet in one bucket, where they are seated. A context's words lie in many
+buckets, so its tables are summed over all of them between sweeps. A pair seen
+once always has one table, so sweeps carry only those seen more often.
 
 Words are runs of characters outside white space, A-Z lower-cased, and each text
 ends with one more token. A null or empty text is that token alone.
@@ -20,6 +21,8 @@ ends with one more token. A null or empty text is that token alone.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,17 +30,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fusionframe.llm.text import NOT_SPACE, Texts, groups_of, pieces, remainder, text_bytes
+from fusionframe.llm.text import NOT_SPACE, Texts, pieces, remainder, text_bytes
 from fusionframe.session import ship_package, written
 from fusionframe.sources.tables import read_table
 
 BLOCK_BYTES = 16_000_000
-#: Hash of the token that ends every text. The lowest byte of a hash gives way to the context.
+#: Hash of the token that ends every text.
 END = np.uint64(256)
-WORD = np.uint64(2**64 - 256)
 
-ASKED_SCHEMA = "bucket int, block int, codes binary, counts binary"
-ANSWER_SCHEMA = "block int, codes binary, counts binary, dishes binary, root binary, totals array<double>"
+#: Pickled arrays that one block or bucket has for another, and numbers to be summed over all.
+LETTER = "kind string, target int, origin int, data binary, totals array<double>"
 SCORE_SCHEMA = "doc_id long, training boolean, n_tokens long, n_known long, logs double, score double"
 
 
@@ -54,38 +56,96 @@ class Seating:
 
 
 def tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each token of all texts (hash of the word, context in the lowest byte), and the index of each text's first."""
+    """A hash for each token of all texts, and the number of tokens of each text."""
     texts = Texts(column)
     starts, ends, bounds = texts.words(NOT_SPACE)
-    at = np.arange(len(starts)) + np.repeat(np.arange(len(texts)), np.diff(bounds))
-    codes = np.full(len(starts) + len(texts), END, np.uint64)
-    codes[at] = texts.hashes(starts, ends) & WORD
-    context = np.zeros(len(codes) + 1, np.uint64)
-    context[at + 1] = texts.data[ends - 1]
-    return codes | context[:-1], bounds[:-1] + np.arange(len(texts))
+    words = np.full(len(starts) + len(texts), END, np.uint64)
+    words[np.arange(len(starts)) + np.repeat(np.arange(len(texts)), np.diff(bounds))] = texts.hashes(starts, ends)
+    return words, np.diff(bounds) + 1
+
+
+def pairs_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word and context of the distinct pairs of a block, in that order; the pair of each token; the number of tokens of each text."""
+    words, sizes = map(np.concatenate, zip(*(tokens(part.column("text")) for part in pieces(table))))
+    names, at = np.unique(words, return_inverse=True)
+    pairs, home = np.unique(at * len(names) + np.roll(at, 1), return_inverse=True)
+    return names[pairs // len(names)], names[pairs % len(names)], home, sizes
+
+
+def _letters(rows: list[tuple]) -> pa.Table:
+    """Rows of kind, target, origin, arrays and, if any, totals."""
+    kinds, targets, origins, data, *_ = zip(*rows)
+    totals = [[float(x) for x in r[4]] if len(r) > 4 else None for r in rows]
+    return pa.table({
+        "kind": pa.array(kinds, pa.string()), "target": pa.array(targets, pa.int32()), "origin": pa.array(origins, pa.int32()),
+        "data": pa.array([pickle.dumps(x, 5) for x in data], pa.binary()), "totals": pa.array(totals, pa.list_(pa.float64())),
+    })
+
+
+def _read(table: pa.Table, kind: str) -> list[tuple]:
+    """Origin and arrays of all letters of a kind, by origin."""
+    rows = zip(table.column("kind").to_pylist(), table.column("origin").to_pylist(), table.column("data"))
+    return sorted(((origin, pickle.loads(x.as_buffer())) for k, origin, x in rows if k == kind), key=lambda x: x[0])
+
+
+def _dealt(kind: str, origin: int, buckets: int, keys: np.ndarray, *values: np.ndarray) -> list[tuple]:
+    """Letters to the buckets of ascending hashes."""
+    home = (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
+    bounds = np.searchsorted(home, np.arange(buckets + 1))
+    return [(kind, k, origin, tuple(x[i:j] for x in (keys, *values))) for k, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
 
 
 def _ask(buckets: int):
-    """Distinct codes of a block with their number in training texts."""
+    """Distinct pairs of a block with their number in training texts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        words, contexts, home, sizes = pairs_of(table)
+        counts = np.bincount(home, np.repeat(table.column("training").to_numpy(), sizes), len(words)).astype(np.int32)
+        return _letters(_dealt("asked", table.column("block")[0].as_py(), buckets, words, contexts, counts))
+
+    return run
+
+
+def _count(buckets: int):
+    """Add up a bucket's pairs; customers and distinct words of each context go where contexts are summed.
+
+    ``totals``: training tokens, distinct words among them, distinct pairs.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        bucket, asked = table.column("target")[0].as_py(), _read(table, "asked")
+        words, contexts, counts = map(np.concatenate, zip(*(x for _, x in asked)))
+        names, word = np.unique(words, return_inverse=True)
+        keys, context = np.unique(contexts, return_inverse=True)
+        pairs, home = np.unique(word * len(keys) + context, return_inverse=True)
+        customers = np.bincount(home, counts, len(pairs)).astype(np.int32)
+        word, context = (pairs // len(keys)).astype(np.int32), (pairs % len(keys)).astype(np.int32)
+        seen = np.bincount(word, customers, len(names))
+        out = [("pairs", bucket, None, (word, context, customers, keys), (seen.sum(), (seen > 0).sum(), (customers > 0).sum()))]
+        out += [("home", bucket, block, x.astype(np.int32)) for (block, _), x in zip(asked, np.split(home, np.cumsum([len(x[0]) for _, x in asked])[:-1]))]
+        return _letters(out + _dealt("context", bucket, buckets, keys, np.bincount(context, customers, len(keys)), np.bincount(context, customers > 0, len(keys)).astype(float)))
+
+    return run
+
+
+def _sum(reply: str):
+    """Add up customers and tables of contexts over all letters, and answer those of kind ``reply``."""
 
     def run(table: pa.Table) -> pa.Table:
-        codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in pieces(table):
-            new, first = tokens(part.column("text"))
-            known = np.repeat(part.column("training").to_numpy(), np.diff(np.append(first, len(new))))
-            codes, home = np.unique(np.concatenate([codes, new]), return_inverse=True)
-            counts = np.bincount(home, np.concatenate([counts, known]), len(codes)).astype(np.int64)
-        home = (((codes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int64)
-        first = groups_of(home)
-        block = table.column("block")[0].as_py()
-        return pa.table({
-            "bucket": pa.array(home[first], pa.int32()), "block": pa.array([block] * len(first), pa.int32()),
-            "codes": [x.tobytes() for x in np.split(codes, first[1:])], "counts": [x.astype(np.int32).tobytes() for x in np.split(counts, first[1:])],
-        })
+        here, letters = table.column("target")[0].as_py(), [(kind, *x) for kind in ("context", "more") for x in _read(table, kind)]
+        keys, home = np.unique(np.concatenate([x[0] for *_, x in letters]), return_inverse=True)
+        customers, tables = (np.bincount(home, np.concatenate([x[k] for *_, x in letters]), len(keys)) for k in (1, 2))
+        parts = np.split(home, np.cumsum([len(x[0]) for *_, x in letters])[:-1])
+        return _letters([("sums", origin, here, (customers[at], tables[at])) for (kind, origin, _), at in zip(letters, parts) if kind == reply])
 
     return run
 
 
+def _sums(table: pa.Table) -> list[np.ndarray]:
+    """Customers and tables of a bucket's contexts, in the order in which it sent them."""
+    return [np.concatenate([np.zeros(0), *(x[k] for _, x in _read(table, "sums"))]) for k in (0, 1)]
+
+
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables of each dish after its customers sat down one after another.
 
@@ -102,81 +162,95 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.rand
         seated = seated + group
 
 
-def seated_words(codes: np.ndarray, customers: np.ndarray, share: int, seating: Seating) -> tuple[np.ndarray, np.ndarray]:
-    """Averaged tables of each code, and of each code's word in all contexts.
+def first_tables(word: np.ndarray, context: np.ndarray, customers: np.ndarray, tables: np.ndarray) -> dict[str, np.ndarray]:
+    """One table for each pair that has several customers; ``tables`` are those of each context."""
+    many = np.flatnonzero(customers > 1)
+    used, at = np.unique(context[many], return_inverse=True)
+    return {
+        "word": word[many], "contexts": np.bincount(word, customers > 0)[word[many]], "context": at.astype(np.int32), "used": used, "apart": tables[used],
+        "customers": customers[many], "tables": np.ones(len(many), np.int32), "mean": np.zeros(len(many), np.float32),
+    }
+
+
+def seat_again(held: dict[str, np.ndarray], more: np.ndarray, served: float, dishes: float, sweep: int, seating: Seating, rng: np.random.Generator) -> None:
+    """One sweep. Contexts have ``more`` tables than distinct words, and all contexts together ``served`` tables."""
+    tables = held["tables"]
+    at_root = held["contexts"] + np.bincount(held["word"], tables - 1)[held["word"]]
+    new_dish = (seating.root_strength + seating.root_discount * dishes) / max(dishes, 1)
+    below = (np.maximum(at_root - tables - seating.root_discount, 0) + new_dish) / (seating.root_strength + served)
+    others = (held["apart"] + more)[held["context"]]
+    held["tables"] = seat(held["customers"].astype(np.int64), (seating.strength + seating.discount * others) * below, seating.discount, rng).astype(np.int32)
+    if sweep >= seating.burn_in:
+        held["mean"] = held["mean"] + (held["tables"] / (seating.sweeps - seating.burn_in)).astype(np.float32)
+
+
+def chances(word: np.ndarray, context: np.ndarray, customers: np.ndarray, mean: np.ndarray, sums: list[np.ndarray], served: float, dishes: float, seating: Seating) -> np.ndarray:
+    """Probability of each pair's word after its context; ``mean`` has the tables of pairs with several customers."""
+    tables = np.minimum(customers, 1).astype(float)
+    tables[customers > 1] = mean
+    at_root = np.bincount(word, tables)[word]
+    unknown = seating.root_strength + seating.root_discount * dishes
+    below = np.where(at_root > 0, at_root - seating.root_discount, unknown) / (seating.root_strength + served)
+    guests, all_tables = (x[context] for x in sums)
+    return (customers - seating.discount * tables + (seating.strength + seating.discount * all_tables) * below) / (seating.strength + guests)
+
+
+def _begin(buckets: int):
+    def run(table: pa.Table) -> pa.Table:
+        word, context, customers, keys = _read(table, "pairs")[0][1]
+        held = first_tables(word, context, customers, _sums(table)[1])
+        held["used"] = keys[held["used"]]
+        return _state(table.column("target")[0].as_py(), buckets, held, held["tables"])
 
-    The words are one of ``share`` equal draws of the vocabulary, so totals over
-    all words are taken as so many times those seen here.
-    """
-    rng = np.random.default_rng(len(codes))
-    context = (codes & ~WORD).astype(np.int64)
-    word = np.cumsum(np.append(False, (codes[1:] & WORD) != (codes[:-1] & WORD)))
-    tables, total = np.minimum(customers, 1), np.zeros(len(codes))
-    for sweep in range(seating.sweeps):
-        at_root = np.bincount(word, tables)
-        served, dishes = share * at_root.sum(), share * max((at_root > 0).sum(), 1)
-        new_dish = (seating.root_strength + seating.root_discount * dishes) / dishes
-        below = (np.maximum(at_root[word] - tables - seating.root_discount, 0) + new_dish) / (seating.root_strength + served)
-        others = share * np.bincount(context, tables, 256)[context]
-        tables = seat(customers, (seating.strength + seating.discount * others) * below, seating.discount, rng)
-        if sweep >= seating.burn_in:
-            total += tables / (seating.sweeps - seating.burn_in)
-    return total, np.bincount(word, total)[word]
-
-
-def _answer(share: int, seating: Seating):
-    """Seat a bucket's words and tell each block what it asked for.
-
-    ``totals``, in the bucket's first row: training tokens, distinct words among
-    them, tables, then customers and tables of each context.
-    """
+    return run
+
+
+def _state(bucket: int, buckets: int, held: dict[str, np.ndarray], tables: np.ndarray) -> pa.Table:
+    """A bucket's seating, and what its contexts have in tables beyond one for each word."""
+    more = np.bincount(held["context"], tables - 1.0, len(held["used"]))
+    return _letters([("state", bucket, None, held, (more.sum(),)), *_dealt("more", bucket, buckets, held["used"], np.zeros(len(more)), more)])
 
+
+def _sweep(buckets: int, sweep: int, served: float, dishes: float, seating: Seating):
     def run(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("codes")]
-        codes, home = np.unique(np.concatenate(asked), return_inverse=True)
-        customers = np.bincount(home, np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("counts")]), len(codes)).astype(np.int64)
-        tables, at_root = seated_words(codes, customers, share, seating)
-        word = np.cumsum(np.append(False, (codes[1:] & WORD) != (codes[:-1] & WORD)))
-        counts, context = np.bincount(word, customers), (codes & ~WORD).astype(np.int64)
-        totals = [counts.sum(), (counts > 0).sum(), tables.sum(), *np.bincount(context, customers, 256), *np.bincount(context, tables, 256)]
-        bounds = np.cumsum([len(x) for x in asked])[:-1]
-        held = {"counts": counts[word].astype(np.int64), "dishes": (customers - seating.discount * tables).astype(np.float32), "root": at_root.astype(np.float32)}
-        return pa.table({
-            "block": table.column("block"), "codes": table.column("codes"),
-            **{name: [x.tobytes() for x in np.split(values[home], bounds)] for name, values in held.items()},
-            "totals": pa.array([[float(x) for x in totals], *[None] * (len(asked) - 1)], pa.list_(pa.float64())),
-        })
+        bucket, held = table.column("target")[0].as_py(), _read(table, "state")[0][1]
+        seat_again(held, _sums(table)[1], served, dishes, sweep, seating, np.random.default_rng([bucket, sweep]))
+        return _state(bucket, buckets, held, held["mean" if sweep == seating.sweeps - 1 else "tables"])
 
     return run
 
 
-def _score(totals: np.ndarray, seating: Seating):
-    """Token counts and log probabilities of a block's texts."""
-    dishes, at_root, served, tables = totals[1], totals[2], totals[3:259], totals[259:]
-    left = (seating.strength + seating.discount * tables) / (seating.strength + served)
-    unknown = (seating.root_strength + seating.root_discount * dishes) / (seating.root_strength + at_root)
-
-    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        kinds = {"codes": np.uint64, "counts": np.int64, "dishes": np.float32, "root": np.float32}
-        held = {c: np.concatenate([np.zeros(0, t), *(np.frombuffer(x.as_buffer(), t) for x in answers.column(c))]) for c, t in kinds.items()}
-        order = np.argsort(held["codes"])
-        held = {c: x[order] for c, x in held.items()}
-        out = []
-        for part in pieces(table):
-            codes, first = tokens(part.column("text"))
-            at = np.searchsorted(held["codes"], codes)
-            context, counts, root = (codes & ~WORD).astype(np.int64), held["counts"][at], held["root"][at]
-            below = np.where(counts > 0, np.maximum(root - seating.root_discount, 0) / (seating.root_strength + at_root), unknown)
-            chance = held["dishes"][at] / (seating.strength + served[context]) + left[context] * below
-            out.append(pa.table({
-                "doc_id": part.column("doc_id"), "training": part.column("training"), "n_tokens": np.diff(np.append(first, len(codes))),
-                "n_known": np.add.reduceat((counts > 0).astype(np.int64), first), "logs": np.add.reduceat(np.log10(counts + 1.0), first), "score": np.add.reduceat(np.log10(chance), first),
-            }))
-        return pa.concat_tables(out)
+def _answer(served: float, dishes: float, seating: Seating):
+    """Tell each block the probabilities of its pairs, and how often training texts have their words."""
+
+    def run(table: pa.Table) -> pa.Table:
+        word, context, customers, _ = _read(table, "pairs")[0][1]
+        chance = chances(word, context, customers, _read(table, "state")[0][1]["mean"], _sums(table), served, dishes, seating).astype(np.float32)
+        counts = np.bincount(word, customers)[word].astype(np.int64)
+        return _letters([("chance", block, table.column("target")[0].as_py(), (chance[at], counts[at])) for block, at in _read(table, "home")])
 
     return run
 
 
+def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """Token counts and log probabilities of a block's texts."""
+    *_, home, sizes = pairs_of(table)
+    chance, counts = map(np.concatenate, zip(*(x for _, x in _read(answers, "chance"))))
+    first = np.cumsum(sizes) - sizes
+    return pa.table({
+        "doc_id": table.column("doc_id"), "training": table.column("training"), "n_tokens": sizes, "n_known": np.add.reduceat((counts > 0).astype(np.int64)[home], first),
+        "logs": np.add.reduceat(np.log10(counts + 1.0)[home], first), "score": np.add.reduceat(np.log10(chance.astype(float))[home], first),
+    })
+
+
+def _delivered(letters: DataFrame, read: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return letters.groupBy("target").applyInArrow(read, LETTER)
+
+
+def _totals(letters: DataFrame, n: int) -> list[float]:
+    return [x or 0.0 for x in letters.agg(*(F.sum(F.get("totals", F.lit(k))) for k in range(n))).first()]
+
+
 def score_documents(docs: DataFrame, training: Column, seating: Seating = Seating()) -> DataFrame:
     """Score all ``docs`` (doc_id, text) after learning from those that ``training`` holds for.
 
@@ -189,14 +263,20 @@ def score_documents(docs: DataFrame, training: Column, seating: Seating = Seatin
     blocks = text_bytes(docs) // BLOCK_BYTES + 1
     dealt = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    asked = dealt.groupBy("block").applyInArrow(_ask(blocks), ASKED_SCHEMA)
-    answers = written(asked.groupBy("bucket").applyInArrow(_answer(blocks, seating), ANSWER_SCHEMA), "seated-words")
-    sums = answers.where("totals is not null").select(F.posexplode("totals").alias("k", "x")).groupBy("k").agg(F.sum("x").alias("x")).collect()
-    totals = np.zeros(3 + 2 * 256)
-    totals[[r.k for r in sums]] = [r.x for r in sums]
-    found = dealt.groupBy("block").cogroup(answers.drop("totals").groupBy("block")).applyInArrow(_score(totals, seating), SCORE_SCHEMA)
-    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(totals[0] + totals[1] + 1)))
-    return found.select("doc_id", "training", "n_tokens", "n_known", F.lit(int(totals[0])).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    counted = written(_delivered(dealt.groupBy("block").applyInArrow(_ask(blocks), LETTER), _count(blocks)), "word-pairs")
+    n_tokens, dishes, n_pairs = _totals(counted, 3)
+    contexts = counted.where("kind = 'context'")
+    state = written(_delivered(counted.where("kind = 'pairs'").union(_delivered(contexts, _sum("context"))), _begin(blocks)), "seated-words")
+    served = n_pairs
+    for sweep in range(seating.sweeps):
+        sums = _delivered(state.where("kind = 'more'"), _sum("more"))
+        state = written(_delivered(state.where("kind = 'state'").union(sums), _sweep(blocks, sweep, served, dishes, seating)), "seated-words")
+        served = n_pairs + _totals(state, 1)[0]
+    sums = _delivered(contexts.union(state.where("kind = 'more'")), _sum("context"))
+    answers = _delivered(counted.where("kind in ('pairs', 'home')").union(state.where("kind = 'state'")).union(sums), _answer(served, dishes, seating))
+    found = dealt.groupBy("block").cogroup(answers.groupBy("target")).applyInArrow(_score, SCORE_SCHEMA)
+    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(n_tokens + dishes + 1))
+    return found.select("doc_id", "training", "n_tokens", "n_known", F.lit(int(n_tokens)).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
 
 
 def perplexity(scores: DataFrame, by: str = "training") -> DataFrame:

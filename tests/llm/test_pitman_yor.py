@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from fusionframe.llm.pitman_yor import Seating, corpus_language_model, score_documents, seated_words
+from fusionframe.llm.pitman_yor import Seating, chances, corpus_language_model, first_tables, score_documents, seat_again
 
 
 def words(text):
@@ -41,18 +41,33 @@ def test_odd_rows(spark):
     assert all(r.score <= 0 and not r.n_known for r in score_documents(docs, F.lit(False)).collect())
 
 
+def test_the_word_before_counts(spark):
+    rows = [(k, t) for k, t in enumerate(["red fish", "mad dogs"] * 30 + ["red fish", "mad fish", "mad dogs", "red dogs"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_documents(docs, F.col("doc_id") < 60).collect()}
+    assert score[60] > score[61] + 0.3 and score[62] > score[63] + 0.3
+
+
+def test_blocks_change_little(spark, tiny_dir, monkeypatch):
+    docs = spark.read.parquet(os.path.join(tiny_dir, "documents.parquet"))
+    whole = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
+    monkeypatch.setattr("fusionframe.llm.pitman_yor.BLOCK_BYTES", 100_000)
+    for r in score_documents(docs, F.col("doc_id") % 5 != 0).collect():
+        assert r[:5] == whole[r.doc_id][:5] and math.isclose(r.score, whole[r.doc_id].score, rel_tol=0.02)
+
+
 def test_probabilities_sum_to_one():
     rng, seating = np.random.default_rng(2), Seating()
-    codes = np.unique(rng.integers(1, 400, 3000).astype(np.uint64) * np.uint64(256) + rng.integers(0, 3, 3000).astype(np.uint64))
-    customers = rng.geometric(0.05, len(codes))
-    tables, at_root = seated_words(codes, customers, 1, seating)
-    assert ((tables >= 1) & (tables <= customers)).all()
-    context, word = codes & np.uint64(255), codes >> np.uint64(8)
-    root = {w: x for w, x in zip(word, at_root)}
-    below = {w: (x - seating.root_discount) / (seating.root_strength + tables.sum()) for w, x in root.items()}
-    unknown = (seating.root_strength + seating.root_discount * len(root)) / (seating.root_strength + tables.sum())
-    for k in range(3):
-        own = context == k
-        left = (seating.strength + seating.discount * tables[own].sum()) / (seating.strength + customers[own].sum())
-        seen = (customers[own] - seating.discount * tables[own]).sum() / (seating.strength + customers[own].sum())
-        assert math.isclose(seen + left * (sum(below.values()) + unknown), 1)
+    word, context = (x.ravel() for x in np.meshgrid(np.arange(400), np.arange(3), indexing="ij"))
+    customers = rng.geometric(0.05, len(word)) * (rng.random(len(word)) < 0.7)
+    customers[::3] += 1
+    customers[-3:] = 0  # the last word is unknown
+    dishes, distinct = len(np.unique(word[customers > 0])), np.bincount(context, customers > 0)
+    held, served = first_tables(word, context, customers, distinct), distinct.sum()
+    for sweep in range(seating.sweeps):
+        more = np.bincount(held["context"], held["tables"] - 1)
+        seat_again(held, more, distinct.sum() + more.sum(), dishes, sweep, seating, rng)
+        assert ((held["tables"] >= 1) & (held["tables"] <= held["customers"])).all()
+    tables = distinct + np.bincount(held["context"], held["mean"] - 1.0)
+    chance = chances(word, context, customers, held["mean"], [np.bincount(context, customers), tables], tables.sum(), dishes, seating)
+    assert dishes == 399 and np.allclose(np.bincount(context, chance), 1, atol=1e-5)
