@@ -34,6 +34,24 @@ def current_store(features: DataFrame, dims: dict[str, int] = DIMS, columns=STOR
     return latest_per_key(valid, STORE_KEYS, STORE_ORDER)
 
 
+def outdated_vectors(lines: DataFrame, features: DataFrame, dims: dict[str, int] = DIMS) -> DataFrame:
+    """Vectors that are missing or older than what they were made from.
+
+    ``lines`` holds key, blank, loaded_at and, of the line's clip, path and
+    clip_modified_at. A line needs a text vector unless its sentence is blank,
+    and audio and visual ones if it has a clip; the picture also depends on the
+    line's end time. Only times and keys are shuffled, never vectors.
+    """
+    clip, has_clip = F.col("clip_modified_at"), F.col("path").isNotNull()
+    needs = [("text", ~F.col("blank"), F.lit(None), F.col("loaded_at")), ("audio", has_clip, F.col("path"), clip), ("visual", has_clip, F.col("path"), F.greatest("loaded_at", clip))]
+    each = F.array(*(F.struct(F.lit(m).alias("modality"), needed.alias("needed"), path.cast("string").alias("path"), time.alias("source_time")) for m, needed, path, time in needs))
+    needed = lines.select("key", F.inline(each)).where("needed")
+    valid, _ = split_valid(features, dims)
+    held = valid.groupBy(*STORE_KEYS).agg(F.max("extracted_at").alias("extracted_at"))
+    state = F.when(F.col("extracted_at").isNull(), "missing").when(F.col("extracted_at") < F.col("source_time"), "stale")
+    return needed.join(held, list(STORE_KEYS), "left").select("key", "modality", state.alias("reason"), "path", "source_time").where("reason is not null")
+
+
 def store_as_of(features: DataFrame, as_of, dims: dict[str, int] = DIMS) -> DataFrame:
     """The store as it stood at ``as_of``: only rows extracted at or before it."""
     past = features.filter(F.col("extracted_at") <= F.lit(as_of).cast("timestamp"))

@@ -11,7 +11,9 @@ from fusionframe import DIMS, MODALITIES
 from fusionframe.operators import assemble as A
 from fusionframe.operators import features as FS
 from fusionframe.operators.lines import utterances
+from fusionframe.operators.media import resolve
 from fusionframe.plans.lines import CLEAN_LINES_SQL, clean_table
+from fusionframe.plans.media import CURRENT_CLIPS_SQL, RESOLVED_LINES_SQL
 from fusionframe.session import source_dir
 from fusionframe.sources import feature_store
 from fusionframe.sources.tables import read_table
@@ -83,6 +85,18 @@ def upsert_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(*FS.STORE_COLUMNS)
 
 
+def import_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors kept as one file each, moved into a feature store."""
+    store = feature_store.FeatureStore(spark, source_dir(spark, "imported_features", data_dir))
+    return feature_store.import_feature_files(read_table(spark, data_dir, "feature_files"), store)
+
+
+def plan_reextraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors to extract: those a clean line needs and that are missing or older than the line or its clip."""
+    lines = clean_table(spark, data_dir).select("key", "scene", "blank", "loaded_at")
+    return FS.outdated_vectors(resolve(lines, read_table(spark, data_dir, "clips"), extra=("modified_at",)), _features(spark, data_dir))
+
+
 # DuckDB SQL that states what the feature-store jobs return, over the raw
 # ``feature_vectors`` and ``dialogue_lines`` tables registered as views.
 # Tests compare the jobs with it.
@@ -179,3 +193,17 @@ SELECT "show", modality, count(*) AS utterances,
   count(*) FILTER (WHERE none) AS all_missing
 FROM m GROUP BY ALL
 """
+
+OUTDATED_VECTORS_SQL = f"""
+WITH l AS (
+  SELECT r.key, r.blank, r.path, c.loaded_at, m.modified_at
+  FROM ({RESOLVED_LINES_SQL}) r JOIN ({CLEAN_LINES_SQL}) c USING (key) LEFT JOIN ({CURRENT_CLIPS_SQL}) m USING (path)
+), needed AS (
+  SELECT key, 'text' AS modality, NULL AS path, loaded_at AS source_time FROM l WHERE NOT blank
+  UNION ALL SELECT key, 'audio', path, modified_at FROM l WHERE path IS NOT NULL
+  UNION ALL SELECT key, 'visual', path, greatest(loaded_at, modified_at) FROM l WHERE path IS NOT NULL
+)
+SELECT n.key, n.modality, CASE WHEN s.key IS NULL THEN 'missing' ELSE 'stale' END AS reason, n.path, n.source_time
+FROM needed n LEFT JOIN ({CURRENT_STORE_SQL}) s USING (key, modality)
+WHERE s.key IS NULL OR s.extracted_at < n.source_time
+"""

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fusionframe import MODALITIES
 from fusionframe.functions import logits as LG
 from fusionframe.operators import metrics as MT
 from fusionframe.operators.assemble import select_keys
 from fusionframe.operators.scoring import score_fusion as score
+from fusionframe.operators.scoring import score_models, score_without
 from fusionframe.plans.features import examples
 from fusionframe.plans.lines import CLEAN_LINES_SQL, clean_table
-from fusionframe.session import source_dir
+from fusionframe.session import job_dir, source_dir
 from fusionframe.sources import checkpoints as CK
 from fusionframe.sources.predictions import read_predictions, write_predictions
 from fusionframe.sources.tables import read_table
@@ -112,6 +115,39 @@ def show_evaluation(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN,
     return s.select("show", "rows", "accuracy", F.col("f1").alias("weighted_f1"))
 
 
+def modality_ablation(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
+    """Accuracy and weighted F1 of a stored model for every combination of modalities, the others taken as missing."""
+    params = CK.load_model(_weights(spark, data_dir), run_id, epoch)
+    kept = [some for n in range(1, len(MODALITIES) + 1) for some in combinations(MODALITIES, n)]
+    scored = score_without(examples(spark, data_dir), params, kept)
+    names = F.array(*(F.lit("+".join(some)) for some in kept))
+    each = scored.select("label", F.inline(F.arrays_zip(names.alias("modalities"), F.col("variants").alias("logits"))))
+    decided = each.select("modalities", "label", LG.argmax_pred(F.col("logits")[0], F.col("logits")[1]).alias("pred"))
+    return MT.summary(MT.confusion(decided, ["modalities"]), ["modalities"]).select("modalities", "rows", "accuracy", F.col("f1").alias("weighted_f1"))
+
+
+def compare_models(spark: SparkSession, data_dir: str, old: tuple[str, int | None] = (DEFAULT_RUN, DEFAULT_EPOCH),
+                   new: tuple[str, int | None] = ("run_w15_b", 3)) -> DataFrame:
+    """Utterances on which two stored models decide differently, and whether the new one mends or breaks them.
+
+    Accuracy and weighted F1 of both are written to the table ``report`` of the
+    run's folder. A model that isn't stored is an error.
+    """
+    out = job_dir(spark, "compare_models", fresh=True)
+    models = [CK.load_model(_weights(spark, data_dir), *which) for which in (old, new)]
+    scored = score_models(examples(spark, data_dir), models)
+    logits = {name: F.col("variants")[k] for k, name in enumerate(("old", "new"))}
+    decided = scored.select(
+        "key", "label", *(LG.argmax_pred(x[0], x[1]).alias(f"{name}_pred") for name, x in logits.items()),
+        *(LG.prob_class1(x[0], x[1]).alias(f"{name}_p1") for name, x in logits.items()))
+    decided.write.parquet(os.path.join(out, "decisions"))
+    decided = spark.read.parquet(os.path.join(out, "decisions"))
+    both = decided.select("label", F.inline(F.array(*(F.struct(F.lit(name).alias("model"), F.col(f"{name}_pred").alias("pred")) for name in logits))))
+    MT.summary(MT.confusion(both, ["model"]), ["model"]).write.parquet(os.path.join(out, "report"))
+    outcome = F.when(F.col("new_pred") == F.col("label"), "fixed").when(F.col("old_pred") == F.col("label"), "broken").otherwise("neither")
+    return decided.where("old_pred <> new_pred").withColumn("outcome", outcome)
+
+
 def write_predictions_csv(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
     """Score every utterance, write the predictions CSV, return it read back."""
     scored = with_decisions(scored_examples(spark, data_dir, run_id, epoch))
