@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), budget: flo
     wanted = plan.groupBy(*SOURCE).agg(F.sum(F.col("words") * F.col("chance")).alias("wanted"))
 
     chosen = sizes.join(plan.drop("words"), [*SOURCE, "band"], "left").withColumn("rank", F.when(F.col("chance") > 0, F.col("draw") - log_odds(F.col("chance"))))
-    cuts = cut_points(chosen.where("size > 0 and rank is not null").select(*SOURCE, "rank", "size"), wanted)
+    cuts = written(cut_points(chosen.where("size > 0 and rank is not null").select(*SOURCE, "rank", "size"), wanted), "mix-cuts")
     out = chosen.join(targets, SOURCE).join(cuts, SOURCE, "left")
     rank, cut, other = F.col("rank"), F.col("cut"), F.col("other")
     drawn = F.when(cut.isNull(), True).when(other < cut, (rank <= cut) & (rank != other)).otherwise((rank < cut) | rank.eqNullSafe(other))
