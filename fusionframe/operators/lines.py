@@ -163,11 +163,10 @@ def utterance_context(clean: DataFrame) -> DataFrame:
     no single step sorts the whole scene as individual rows.
     """
     u = utterances(clean).select("key", "scene")
-    parts = F.split("key", K.CONTEXT_MARK, -1)
-    # Every prefix that ends before an occurrence of '_c_' is a candidate scene.
+    # Every prefix that ends before an occurrence of '_c_' is a candidate scene; occurrences may overlap.
     prefixes = F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1),
-        lambda i: F.array_join(F.slice(parts, 1, i), K.CONTEXT_MARK),
+        F.filter(F.sequence(F.lit(1), F.length("key")), lambda i: F.substr(F.col("key"), i, F.lit(len(K.CONTEXT_MARK))) == K.CONTEXT_MARK),
+        lambda i: F.left(F.col("key"), i - 1),
     )
     ctx = (
         clean.filter(F.col("key").contains(K.CONTEXT_MARK))

@@ -15,6 +15,7 @@ from fusionframe.operators import profiling
 from fusionframe.session import source_dir
 from fusionframe.sources import metadata as M
 from fusionframe.sources.tables import read_table
+from fusionframe.sources.versioned import VersionedTable
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +29,16 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clean_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the clean table and the quarantine of null or blank keys.
 
-    Both are written with overwrite into fixed folders, so a rerun (or a
-    restart after a failure) produces the same table. Returns the clean table
+    Both are versioned tables: readers keep the last whole version while a new
+    one is written, and a rerun gives the same rows. Returns the clean table
     as read back.
     """
+    spark = lines.sparkSession
     good, quarantine = L.split_quarantine(lines)
     clean = L.derive_line_columns(L.latest_per_key(good, ["key"], L.LATEST_ORDER)).select(*L.CLEAN_COLUMNS)
-    clean.write.mode("overwrite").parquet(os.path.join(out_dir, "clean"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    return lines.sparkSession.read.parquet(os.path.join(out_dir, "clean"))
+    VersionedTable(spark, os.path.join(out_dir, "quarantine")).commit(L.drop_exact_repeats(quarantine))
+    table = VersionedTable(spark, os.path.join(out_dir, "clean"))
+    return table.read(table.commit(clean))
 
 
 def ingest_dialogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,12 +130,15 @@ def validate(weights: DataFrame) -> DataFrame:
     )
 
 
+AVERAGE_BLOCK = 16_384
+
+
 def average(weights: DataFrame, checkpoints: Sequence[tuple[str, int | None]]) -> DataFrame:
     """Element-wise mean of the model tensors of several checkpoints.
 
     Every name must be present in all of them with one shape; otherwise the job
-    fails. Each group holds one array per chosen checkpoint, a number set by
-    the caller.
+    fails. Tensors are added up in blocks, so a task holds one block per chosen
+    checkpoint.
     """
     spark = weights.sparkSession
     chosen = spark.createDataFrame([(r, e) for r, e in checkpoints], "c_run string, c_epoch int")
@@ -143,7 +146,10 @@ def average(weights: DataFrame, checkpoints: Sequence[tuple[str, int | None]]) -
     rows = weights.filter(F.col("section") == "model").join(
         chosen, (F.col("run_id") == F.col("c_run")) & F.col("epoch").eqNullSafe(F.col("c_epoch")), "left_semi"
     )
-    g = rows.groupBy("name").agg(
+    starts = F.sequence(F.lit(0), F.greatest(F.size("values") - 1, F.lit(0)), F.lit(AVERAGE_BLOCK))
+    blocks = rows.select("name", "shape", "values", F.explode(starts).alias("_start"))
+    blocks = blocks.withColumn("values", F.slice("values", F.col("_start") + 1, F.lit(AVERAGE_BLOCK)))
+    g = blocks.groupBy("name", "_start").agg(
         F.count("*").alias("_k"),
         F.count_distinct(F.col("shape")).alias("_shapes"),
         F.first("shape").alias("shape"),
@@ -156,7 +162,9 @@ def average(weights: DataFrame, checkpoints: Sequence[tuple[str, int | None]]) -
         F.slice(F.col("_vals"), 2, k), first, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)
     ) if k > 1 else first
     mean = F.transform(total, lambda x: (x / F.lit(float(k)).cast("float")).cast("float"))
-    return g.select("name", "shape", F.when(ok, mean).otherwise(F.raise_error(msg)).alias("values"))
+    means = g.select("name", "shape", "_start", F.when(ok, mean).otherwise(F.raise_error(msg)).alias("values"))
+    whole = means.groupBy("name").agg(F.first("shape").alias("shape"), F.array_sort(F.collect_list(F.struct("_start", "values"))).alias("_blocks"))
+    return whole.select("name", "shape", F.flatten(F.col("_blocks")["values"]).alias("values"))
 
 
 def weight_change(weights: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ task; files that are known to keep every row on one line can be read with
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +86,9 @@ def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], lis
         raise ValueError(f"metadata header has no KEY column: {without or path}")
     out: dict[tuple[str, ...], list[str]] = {}
     for file in sorted(headers):
-        out.setdefault(headers[file], []).append(file)
+        # Spark reports locations as URIs but reads plain paths, in which some characters are patterns.
+        plain = re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(file))
+        out.setdefault(headers[file], []).append(plain)
     return out
 
 

@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int | None = 1) -> DataFrame:
     """A parquet file stream over the files in ``folder`` whose names match
     ``glob``, with the schema of the files already there. Files are taken
-    oldest first, ``files_per_trigger`` per micro-batch."""
+    oldest first, ``files_per_trigger`` per micro-batch, or with None all at once."""
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    return (stream.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else stream).parquet(folder)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:

@@ -113,15 +113,15 @@ class HourlyLinesStream:
     """Lines per UTC hour of recording time.
 
     Rows loaded more than 24 hours after they were recorded are late: they go
-    to the side table of their batch and are not counted. Exact repeats are
-    dropped with a watermark-bounded dedupe. Counts are kept per (hour,
+    to the side table of their batch and are not counted. A row's lateness
+    depends on the row alone, so exact repeats are dropped by their line_id
+    however far apart they come. Counts are kept per (hour,
     speaker) in a versioned table, so distinct speakers stay exact. An hour is
     closed once the stream has seen a row loaded 24 hours after the hour ends;
-    each closed hour is appended to the output once.
+    each closed hour is appended to the output once. Files that are there
+    together are taken together, as their rows may be of any date.
     """
 
-    LATE_AFTER = "24 hours"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
@@ -171,7 +171,6 @@ class HourlyLinesStream:
         )
 
     def run(self, folder: str, glob: str = "*.parquet") -> DataFrame:
-        stream = (file_stream(self.spark, folder, glob).withWatermark("loaded_at", self.LATE_AFTER)
-                  .dropDuplicatesWithinWatermark(["line_id"]))
+        stream = file_stream(self.spark, folder, glob, files_per_trigger=None).dropDuplicates(["line_id"])
         run_available(stream, self.handle, os.path.join(self.root, "_checkpoint"))
         return self.hourly(self.counts.read())

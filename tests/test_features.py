@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import io
+import os
+import pickle
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, duck
+from fusionframe.functions.vectors import zeros
+from fusionframe.operators.features import outdated_vectors
+from fusionframe.operators.media import resolve
 from fusionframe.plans import features
+from fusionframe.plans.lines import clean_table
+from fusionframe.session import job_dir
+from fusionframe.sources.feature_store import FeatureStore, import_feature_files
+from fusionframe.sources.versioned import VersionedTable
 
 CASES = [
     (features.upsert_feature_store, features.CURRENT_STORE_SQL),
@@ -14,6 +28,7 @@ CASES = [
     (features.standardize_audio_vectors, features.STANDARDIZED_AUDIO_SQL),
     (features.assemble_examples, features.ASSEMBLED_EXAMPLES_SQL),
     (features.modality_coverage, features.MODALITY_COVERAGE_SQL),
+    (features.plan_reextraction, features.OUTDATED_VECTORS_SQL),
 ]
 
 
@@ -22,3 +37,60 @@ CASES = [
 def test_feature_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_nothing_is_outdated_after_extraction(spark, odd_dir):
+    stored = spark.read.parquet(os.path.join(odd_dir, "feature_vectors.parquet"))
+    todo = features.plan_reextraction(spark, odd_dir)
+    width = F.when(F.col("modality") == "text", 768).when(F.col("modality") == "audio", 64).otherwise(512)
+    made = todo.select("modality", "key", F.array_repeat(F.lit(0.5).cast("float"), width).alias("vector"), F.col("source_time").alias("extracted_at"))
+    lines = clean_table(spark, odd_dir).select("key", "scene", "blank", "loaded_at")
+    lines = resolve(lines, spark.read.parquet(os.path.join(odd_dir, "clips.parquet")), extra=("modified_at",))
+    both = stored.select(*made.columns).unionByName(made)
+    assert todo.count() > 0 and outdated_vectors(lines, both).count() == 0
+    broken = made.withColumn("vector", zeros(3))
+    assert outdated_vectors(lines, stored.select(*made.columns).unionByName(broken)).count() == todo.count()
+
+
+class Harmful:
+    """Made up for the test: loading this object would fail it."""
+
+    def __reduce__(self):
+        return pytest.fail, ("an object in a file was loaded",)
+
+
+def npy(x, **kwargs):
+    out = io.BytesIO()
+    np.save(out, x, **kwargs)
+    return out.getvalue()
+
+
+def test_vector_files_are_moved_into_the_store(spark):
+    good = np.linspace(-3, 3, 64)
+    harmful = npy(np.array([None] * 64, object))
+    harmful = harmful[: harmful.index(b"\n") + 1] + pickle.dumps(Harmful())
+    day = [dt.datetime(2026, 1, k) for k in (1, 2, 3)]
+    rows = [
+        (1, "a/audio/k_u.npy", day[0], npy(good)), (2, "b/audio/k_u.npy", day[0], npy(good.astype("f4") + 1)), (3, "c/audio/k_u.npy", day[2], harmful),
+        (4, "x/y/audio/ K.npy.npy", day[1], npy(np.zeros(64, ">f8"))), (5, "a/text/k_u.npy", day[1], npy(np.ones(768))[:-1]), (6, "a/text/wide.npy", day[1], npy(np.ones(767))),
+        (7, "a/visual/nan.npy", day[1], npy(np.full(512, np.nan))), (8, "a/visual/two.npy", day[1], npy(np.ones((1, 512)))), (9, "a/visual/whole.npy", day[1], npy(np.ones(512, int))),
+        (10, "a/visual/none.npy", day[1], b""), (11, "a/visual/Thumbs.db", day[1], b"x"), (12, "audio/k_u.npy", day[2], npy(good)), (13, "a/other/k_u.npy", day[2], npy(good)),
+        (14, "a/audio/new.npy", day[1], b"\x93NUMPY\x02\x00" + npy(good)[8:]),
+    ]
+    files = spark.createDataFrame(rows, "file_id long, path string, modified_at timestamp, content binary")
+    store = FeatureStore(spark, job_dir(spark, "imports", fresh=True))
+    got = {(r.modality, r.key): r for r in import_feature_files(files, store).collect()}
+    assert {k: r.file_id for k, r in got.items()} == {("audio", "k_u"): 2, ("audio", " K.npy"): 4}
+    np.testing.assert_array_equal(np.float32(got["audio", "k_u"].vector), good.astype("f4") + 1)
+    bad = VersionedTable(spark, os.path.join(store.root, "quarantined_files")).read()
+    assert {r.file_id: r.reason for r in bad.collect()} == {3: "objects", 5: "truncated", 6: "width", 7: "nonfinite", 8: "shape", 9: "type", 10: "no_array_file", 14: "version"}
+    import_feature_files(files, store)
+    assert store.table.parts() == [0] and store.read().count() == 2
+
+
+def test_quarantined_vectors_stand_once(spark, odd_dir):
+    store = FeatureStore(spark, job_dir(spark, "quarantine-test", fresh=True))
+    stored = spark.read.parquet(os.path.join(odd_dir, "feature_vectors.parquet"))
+    store.upsert(stored)
+    held = spark.read.parquet(os.path.join(store.root, "quarantine"))
+    assert held.count() == held.select("feature_id").distinct().count() > 0

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same, duck
+from fusionframe.operators.lines import utterance_context
 from fusionframe.plans import lines
+from fusionframe.session import source_dir
+from fusionframe.sources.versioned import VersionedTable
 
 CASES = [
     (lines.with_scene, lines.SCENES_BY_BOTH_RULES_SQL),
@@ -28,3 +33,17 @@ CASES = [
 def test_line_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_context_marks_may_overlap(spark):
+    rows = [("a_c_u", "a_c"), ("a_u", "a"), ("a_c_c_1", "a"), ("a_c_2", "a"), ("_c_3", "")]
+    clean = spark.createDataFrame([(k, s, k.endswith("_u"), f"text of {k}") for k, s in rows], "key string, scene string, is_utterance boolean, sentence string")
+    got = {r.key: (r.turns, r.context) for r in utterance_context(clean).collect()}
+    assert got == {"a_c_u": (1, "text of a_c_c_1"), "a_u": (3, "text of a_c_2\ntext of a_c_c_1\ntext of a_c_u")}
+
+
+def test_quarantine_holds_each_row_once(spark, odd_dir):
+    lines.ingest_dialogue_lines(spark, odd_dir)
+    held = VersionedTable(spark, os.path.join(source_dir(spark, "ingest_dialogue_lines", odd_dir), "quarantine")).read()
+    rows = spark.read.parquet(os.path.join(odd_dir, "dialogue_lines.parquet")).where("key is null or trim(key) = ''").distinct().count()
+    assert held.count() == rows > 0

@@ -135,3 +135,12 @@ def test_registered_export_reads_back_every_clean_line(spark, small_dir):
     out = plans.export_metadata_csv(spark, small_dir)
     assert out.columns == L.METADATA_LINE_COLUMNS
     assert out.count() == plans.clean_table(spark, small_dir).count()
+
+
+def test_file_names_with_odd_characters(spark):
+    names = ("part one.csv", "50%.csv", "50%25.csv", "a[1].csv", "b{2}.csv", "plain.csv")
+    folder = write_file("KEY,SENTENCE\n0,plain.csv\n", "plain.csv")
+    for k, name in enumerate(names[:-1], 1):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(f"KEY,SENTENCE,Extra{k % 2}\n{k},{name},x\n")
+    assert sorted(r.sentence for r in M.read_metadata(spark, folder).collect()) == sorted(names)

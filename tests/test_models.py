@@ -220,3 +220,35 @@ def test_evaluate_holdout_matches_numpy(spark, request, which):
     assert got[0]["rows"] == len(ex)
     assert got[0]["accuracy"] == pytest.approx(float(np.mean(pred == y)), abs=1e-12)
     assert got[0]["weighted_f1"] == pytest.approx(_weighted_f1(y, pred), abs=1e-12)
+
+
+def test_ablation_matches_numpy(spark, small_dir, examples_pd):
+    got = {r.modalities: r for r in models.modality_ablation(spark, small_dir).collect()}
+    model = _model(_weights(small_dir), "run_w14_a_best", None)
+    assert len(got) == 7
+    for name, row in got.items():
+        kept = examples_pd.copy()
+        for m in {"text", "audio", "visual"} - set(name.split("+")):
+            kept[m] = [np.zeros_like(v) for v in kept[m]]
+        logits = _logits(model, kept)
+        pred = (logits[:, 1] > logits[:, 0]).astype(int)
+        label = kept["label"].to_numpy()
+        assert row["rows"] == len(kept)
+        assert row.accuracy == pytest.approx((pred == label).mean(), abs=2e-3)
+        assert row.weighted_f1 == pytest.approx(_weighted_f1(label, pred), abs=3e-3)
+
+
+def test_compared_models(spark, small_dir, examples_pd):
+    w = _weights(small_dir)
+    old, new = (_logits(_model(w, run, 3), examples_pd) for run in ("run_w14_a", "run_w15_b"))
+    sure = np.minimum(abs(old[:, 1] - old[:, 0]), abs(new[:, 1] - new[:, 0])) > 1e-4
+    pred = [(x[:, 1] > x[:, 0]).astype(int) for x in (old, new)]
+    changed = sure & (pred[0] != pred[1])
+    want = {k: "fixed" if n == y else "broken" for k, y, n in zip(examples_pd.key[changed], examples_pd.label[changed], pred[1][changed])}
+    forth = {r.key: r.outcome for r in models.compare_models(spark, small_dir).collect()}
+    back = {r.key: r.outcome for r in models.compare_models(spark, small_dir, ("run_w15_b", 3), ("run_w14_a", 3)).collect()}
+    assert {k: v for k, v in forth.items() if k in want} == want and len(want) > 5
+    assert back == {k: {"fixed": "broken", "broken": "fixed"}[v] for k, v in forth.items()}
+    assert models.compare_models(spark, small_dir, ("run_w14_a", 3), ("run_w14_a", 3)).count() == 0
+    with pytest.raises(ValueError):
+        models.compare_models(spark, small_dir, new=("no_such_run", 3))

@@ -110,3 +110,13 @@ def test_streams_read_tables_of_several_files_and_set_late_rows_aside(spark, sma
     late = os.path.join(source_dir(spark, "lines_per_hour_stream", str(tmp_path)), "late")
     expected = lines.filter("loaded_at > recorded_at + INTERVAL 24 HOURS").select("line_id").distinct().count()
     assert spark.read.parquet(late).select("line_id").distinct().count() == expected > 0
+
+
+def test_hours_count_rows_from_files_of_mixed_dates(spark, small_dir, tmp_path):
+    table = spark.read.parquet(os.path.join(small_dir, "dialogue_lines.parquet"))
+    table.repartition(4, "speaker", "key").write.parquet(str(tmp_path / "mixed" / "dialogue_lines.parquet"))
+    one, many = (streams.lines_per_hour_stream(spark, folder) for folder in (small_dir, str(tmp_path / "mixed")))
+    _same(many, one, ["window_start", "lines", "utterances", "speakers"])
+    closed = spark.read.parquet(os.path.join(source_dir(spark, "lines_per_hour_stream", str(tmp_path / "mixed")), "closed_hours"))
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+    _same(closed, one.join(closed.select("window_start"), "window_start", "left_semi"), ["window_start", "lines", "utterances", "speakers"])
