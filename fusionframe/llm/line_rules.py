@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fusionframe.llm.text import CAPITALS, EXACT, LETTER_STARTS, NOT_SPACE, Texts, members, mixed, pieces
 from fusionframe.session import ship_package
@@ -137,5 +138,5 @@ def line_quality(docs: DataFrame, rules: LineRules = LineRules(), clean: bool =
 
 
 def line_first_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents to keep after their failing lines are gone, with the counts behind the verdict."""
-    return line_quality(read_table(spark, data_dir, "documents"), clean=False).drop("clean_text")
+    """Which documents to keep after their failing lines are gone, with the counts behind the verdict and a digest of the lines that passed."""
+    return line_quality(read_table(spark, data_dir, "documents")).withColumn("clean_text", F.sha2("clean_text", 256)).withColumnRenamed("clean_text", "clean_sha256")
