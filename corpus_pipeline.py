@@ -19,6 +19,8 @@ from fusionframe.llm.word_vectors import held_out, with_quality
 from fusionframe.session import written
 from fusionframe.sources.tables import read_table
 
+ROW = "_row"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely junk than not, judging by the labelled ones."""
@@ -26,16 +28,31 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return with_quality(docs, labels, "_quality").where("_quality >= 0.5").drop("_quality")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, as a table: ids may be missing or repeated."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group that shares 80 % of its runs of five words."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group that shares 80 % of its runs of five words; of rows with one doc_id, the first."""
+    rows = numbered(docs)
+    found = written(near_duplicates(texts_by_row(rows)).select(F.col("doc_id").alias(ROW), "component_id", "kept"), "near-copies")
+    groups = found.where("not kept").select("component_id").distinct()
+    members = found.join(groups, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias("first"))
+    copies = members.join(first, "component_id").where(F.col(ROW) != F.col("first")).select(ROW)
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
-    leaks = contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = contamination(texts_by_row(rows), read_table(spark, data_dir, "benchmark")).where("contaminated").select(F.col("doc_id").alias(ROW))
+    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
