@@ -160,6 +160,27 @@ def best_epoch(df: DataFrame, run: Sequence[str] = ("run_id",)) -> DataFrame:
     ).select(*run, F.col("_b.epoch").alias("epoch"), F.col("_b.f1").alias("val_f1"))
 
 
+def f1_after_corrections(val: DataFrame, labels: DataFrame) -> DataFrame:
+    """Weighted F1 of each run and epoch with the logged labels and with today's, and which epoch is best by either.
+
+    ``val`` holds run_id, epoch, key, label and pred; ``labels`` has key and
+    label, each key once. Rows without one of today's labels are counted as
+    ``unmatched`` and take no part in either F1, which is null if none is left.
+    """
+    by = ["run_id", "epoch"]
+    rows = val.select(*by, "key", "label", "pred").join(labels.select("key", F.col("label").alias("today")), "key", "left")
+    counts = rows.groupBy(*by).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("today").isNull()).alias("unmatched"), F.count_if(F.col("today") != F.col("label")).alias("relabelled"))
+    kinds = F.array(F.struct(F.lit("logged_f1").alias("kind"), F.col("label")), F.struct(F.lit("current_f1").alias("kind"), F.col("today").alias("label")))
+    judged = rows.where("today is not null").select(*by, "pred", F.inline(kinds))
+    f1 = weighted_f1(judged, [*by, "kind"]).groupBy(*by).pivot("kind", ["logged_f1", "current_f1"]).agg(F.first("f1"))
+    out = counts.join(f1, by, "left")
+    for kind, best in (("logged_f1", "was_best"), ("current_f1", "is_best")):
+        top = F.max(F.when(F.col(kind).isNotNull(), F.struct(kind, -F.col("epoch")))).over(Window.partitionBy("run_id"))
+        out = out.withColumn(best, F.coalesce(-top["col2"] == F.col("epoch"), F.lit(False)))
+    return out
+
+
 THRESHOLDS = [round(i * 0.05, 2) for i in range(21)]
 """Decision thresholds of the sweep: 0.00, 0.05, ..., 1.00."""
 

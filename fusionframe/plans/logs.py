@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fusionframe.functions import logits as LG
 from fusionframe.operators import metrics as MT
 from fusionframe.operators.ranking import rank_within
+from fusionframe.plans.lines import CLEAN_LINES_SQL, clean_table
 from fusionframe.sources.tables import read_table
 
 G = list(MT.LOG_GROUP)
@@ -50,6 +51,12 @@ def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     return MT.best_epoch(forward_log(spark, data_dir))
 
 
+def metrics_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether label corrections since a run was logged change which of its epochs is best."""
+    val = forward_log(spark, data_dir).filter(F.col("split") == "val")
+    return MT.f1_after_corrections(val, clean_table(spark, data_dir).select("key", "label"))
+
+
 def predict_argmax(spark: SparkSession, data_dir: str) -> DataFrame:
     df = forward_log(spark, data_dir)
     return df.select(*G, "key", "pred", LG.confidence("l0", "l1").alias("confidence"),
@@ -241,3 +248,28 @@ SELECT run_id, epoch, bin, bin / 10 AS lower, (bin + 1) / 10 AS upper, rows, mea
          / sum(rows) OVER (PARTITION BY run_id, epoch) AS ece
 FROM b
 """
+
+CORRECTED_F1_SQL = f"""
+WITH v AS (
+  SELECT p.run_id, p.epoch, p.pred, p.label, c.label AS today
+  FROM ({PREDICTIONS_SQL}) p LEFT JOIN ({CLEAN_LINES_SQL}) c USING (key) WHERE p.split = 'val'
+), w AS (
+  SELECT run_id, epoch, pred, label AS y, 'logged' AS kind FROM v WHERE today IS NOT NULL
+  UNION ALL SELECT run_id, epoch, pred, today, 'current' FROM v WHERE today IS NOT NULL
+), k AS (
+  SELECT run_id, epoch, kind, c, count(*) FILTER (WHERE y = c) AS support, count(*) FILTER (WHERE pred = c) AS found,
+         count(*) FILTER (WHERE y = c AND pred = c) AS hits
+  FROM w, (SELECT unnest([0, 1]) AS c) GROUP BY ALL
+), f AS (
+  SELECT run_id, epoch, kind, sum(CASE WHEN support > 0 THEN support * 2.0 * hits / (support + found) ELSE 0 END) / sum(support) AS f1
+  FROM k GROUP BY ALL
+), r AS (
+  SELECT run_id, epoch, count(*) AS rows, count(*) FILTER (WHERE today IS NULL) AS unmatched, count(*) FILTER (WHERE today <> label) AS relabelled
+  FROM v GROUP BY ALL
+)
+SELECT r.*, a.f1 AS logged_f1, b.f1 AS current_f1,
+  a.f1 IS NOT NULL AND row_number() OVER (PARTITION BY r.run_id ORDER BY round(a.f1, 12) DESC NULLS LAST, r.epoch) = 1 AS was_best,
+  b.f1 IS NOT NULL AND row_number() OVER (PARTITION BY r.run_id ORDER BY round(b.f1, 12) DESC NULLS LAST, r.epoch) = 1 AS is_best
+FROM r LEFT JOIN f a ON a.run_id = r.run_id AND a.epoch = r.epoch AND a.kind = 'logged'
+LEFT JOIN f b ON b.run_id = r.run_id AND b.epoch = r.epoch AND b.kind = 'current'
+"""

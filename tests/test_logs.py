@@ -21,6 +21,7 @@ CASES = [
     (logs.threshold_sweep, logs.THRESHOLD_SWEEP_SQL),
     (logs.misclassified_utterances, logs.MISCLASSIFIED_SQL),
     (logs.calibration_report, logs.CALIBRATION_SQL),
+    (logs.metrics_after_corrections, logs.CORRECTED_F1_SQL),
 ]
 
 
