@@ -32,12 +32,16 @@ def as_decimal(c: Column | str) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
-def clean_label(raw: Column | str) -> Column:
-    """The 0/1 label: trimmed text read as a number and truncated toward zero;
-    null, empty, unreadable text or NaN give 0."""
+def stated_label(raw: Column | str) -> Column:
+    """The label as written: trimmed text read as a number and truncated toward
+    zero; null for null, empty or unreadable text and NaN."""
     number = as_decimal(strip_space(raw))
-    truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
-    return F.coalesce(truncated.try_cast("int"), F.lit(0))
+    return F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).try_cast("int")
+
+
+def clean_label(raw: Column | str) -> Column:
+    """The 0/1 label: as written, and 0 where there is none."""
+    return F.coalesce(stated_label(raw), F.lit(0))
 
 
 def end_seconds(raw: Column | str) -> Column:

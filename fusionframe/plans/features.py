@@ -36,9 +36,13 @@ def examples(spark: SparkSession, data_dir: str, with_vectors: bool = True) -> D
     ``max_by`` keeps the latest vector per modality, so vectors are shuffled
     once instead of once for the current store and again for the pivot.
     """
-    u = utterances(clean_table(spark, data_dir)).select("key", "label", "show")
+    return examples_of(utterances(clean_table(spark, data_dir)).select("key", "label", "show"), spark, data_dir, with_vectors)
+
+
+def examples_of(lines: DataFrame, spark: SparkSession, data_dir: str, with_vectors: bool = True) -> DataFrame:
+    """Assembled examples of some lines, with all of their columns."""
     valid, _ = FS.split_valid(_features(spark, data_dir).select(*FS.STORE_COLUMNS), DIMS)
-    return A.assemble_examples(u, valid, DIMS, with_vectors)
+    return A.assemble_examples(lines, valid, DIMS, with_vectors)
 
 
 EXAMPLE_COLUMNS = ["key", "scene", "label", *MODALITIES, *[f"{m}_source" for m in MODALITIES]]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,36 @@ def load_model(weights: DataFrame, run_id: str, epoch: int | None) -> dict[str,
     return out
 
 
+@dataclass
+class TrainingState:
+    """A checkpoint from which training can go on; ``step`` is None where it wasn't stored."""
+
+    epoch: int
+    params: dict[str, np.ndarray]
+    exp_avg: dict[str, np.ndarray]
+    exp_avg_sq: dict[str, np.ndarray]
+    step: int | None
+
+
+def load_training_state(weights: DataFrame, run_id: str) -> TrainingState:
+    """Weights and Adam's moments of a run's latest full checkpoint.
+
+    An epoch that lacks a tensor or a moment isn't full; a run without any full
+    one raises. Repeated rows count once.
+    """
+    moments = [f"{n}.{part}" for n in MODEL_TENSORS for part in ("exp_avg", "exp_avg_sq")]
+    wanted = ((F.col("section") == "model") & F.col("name").isin(*MODEL_TENSORS)) | ((F.col("section") == "optimizer") & F.col("name").isin(*moments))
+    run = weights.where((F.col("run_id") == run_id) & F.col("epoch").isNotNull())
+    full = run.where(wanted & (F.size("values") == shape_product())).groupBy("epoch").agg(F.count_distinct("section", "name").alias("n"))
+    epoch = full.where(F.col("n") == len(MODEL_TENSORS) + len(moments)).agg(F.max("epoch")).first()[0]
+    if epoch is None:
+        raise ValueError(f"run {run_id!r} has no checkpoint with weights and optimizer state")
+    params = load_model(weights, run_id, epoch)
+    held = {r["name"]: r for r in run.where((F.col("epoch") == epoch) & (F.col("section") == "optimizer") & F.col("name").isin(*moments, "step")).collect()}
+    avg, avg_sq = ({n: np.asarray(held[f"{n}.{part}"]["values"], np.float32).reshape(params[n].shape) for n in MODEL_TENSORS} for part in ("exp_avg", "exp_avg_sq"))
+    return TrainingState(epoch, params, avg, avg_sq, round(held["step"]["values"][0]) if "step" in held else None)
+
+
 def _dim(name: str, i: int) -> F.Column:
     """Size ``i`` of the shape of tensor ``name`` within a group."""
     return F.max(F.when(F.col("name") == name, F.get(F.col("shape"), i)))
