@@ -2,10 +2,12 @@
 
 A merge can change a token only through a chain of overlapping merges of ever
 higher priority to its right. The longest such chain of the merge list bounds
-how far beyond a token's end the input can matter, so the transducer holds that
-many characters at most, however long a word is, and emits tokens as soon as
-they are stable. Decoding is a state machine as well: it takes ids in parts and
-keeps only what an unfinished character needs.
+how far beyond a token's end the input can matter, so the transducer holds a
+small multiple of that, however long a word is, and emits tokens as soon as they
+are stable: when that many characters follow, or when the word has ended. Many
+words go through it side by side, as array operations. Decoding is a state
+machine as well: it takes ids in parts and keeps only what an unfinished
+character needs.
 
 Made for tokenizer files that drop white space, lower-case, cut words with one
 pattern and mark word ends with a suffix. White space never joins a token, so a
@@ -64,8 +66,8 @@ class MergeList:
         self.suffix = suffix
         self.ranks = {(a, b): k for k, (a, b) in enumerate(merges)}
         self.lookahead = self._sufficient_lookahead()
-        #: Characters that a transducer may hold; a word up to this length is merged in one go.
-        self.room = 4 * self.lookahead + 64
+        #: Characters of a word that a transducer may hold: the lookahead, and always a token beside it.
+        self.room = 4 * self.lookahead + 64 + max((self._length(a + b) for a, b in self.ranks), default=1)
 
     def _length(self, symbol: str) -> int:
         return len(symbol.removesuffix(self.suffix)) if self.suffix else len(symbol)
@@ -109,10 +111,14 @@ class MergeList:
 
 
 class MergeTable:
-    """A merge list over vocabulary ids, applied to many short words at a time."""
+    """A merge list over vocabulary ids, applied to many words at a time."""
 
     def __init__(self, merges: MergeList, ids: dict[str, int]):
         self.size = len(ids) + 1
+        self.lookahead, self.room = merges.lookahead, merges.room
+        #: Characters of each vocabulary entry.
+        self.widths = np.zeros(max(ids.values(), default=0) + 1, np.int64)
+        self.widths[list(ids.values())] = [merges._length(s) for s in ids]
         known = [(ids[a] * self.size + ids[b], rank, ids[a + b]) for (a, b), rank in merges.ranks.items() if a in ids and b in ids and a + b in ids]
         table = np.array(sorted(known), np.int64).reshape(-1, 3)
         self.pairs, self.ranks, self.merged = (np.append(table[:, k], np.iinfo(np.int64).max) for k in range(3))
@@ -172,8 +178,39 @@ class MergeTable:
         return out[np.repeat(home - total, lengths) + np.arange(lengths.sum())], lengths
 
 
+    def transduce(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of words of ``lengths`` symbols each, and their number per word.
+
+        All words advance side by side. In each step a word holds ``room`` symbols
+        at most and emits the tokens that are stable.
+        """
+        begin = np.cumsum(lengths) - lengths
+        emitted, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        word = np.flatnonzero(lengths)
+        while len(word):
+            held = np.minimum(self.room, lengths[word])
+            before = np.cumsum(held) - held
+            tokens, counts = self.merge(symbols[np.repeat(begin[word] - before, held) + np.arange(held.sum())], held)
+            ended = held == lengths[word]
+            owner = np.repeat(np.arange(len(word)), counts)
+            if not ended.all():
+                width = self.widths[tokens]
+                stable = ended[owner] | (np.cumsum(width) - before[owner] <= held[owner] - self.lookahead)
+                tokens, owner, width = tokens[stable], owner[stable], width[stable]
+                done = np.bincount(owner, width, len(word)).astype(np.int64)
+                begin[word] += done
+                lengths = lengths.copy()
+                lengths[word] -= done
+            emitted.append(tokens)
+            owners.append(word[owner])
+            word = word[~ended]
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable") if len(owners) > 2 else slice(None)
+        return np.concatenate(emitted)[order], np.bincount(owner, minlength=len(lengths))
+
+
 class WordTransducer:
-    """Tokens of one word whose letters arrive in parts."""
+    """The same for one word whose letters arrive in parts, as from a stream."""
 
     def __init__(self, merges: MergeList):
         self.merges = merges
@@ -219,6 +256,10 @@ class WordBpe:
         self.letters = byte_letters()
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self.token_bytes = {i: t.encode() for i, t in self.tokens.items()}
+        values, end = {letter: b for b, letter in self.letters.items()}, self.merges.suffix
+        #: What each id stands for in a text; a word's end becomes a space.
+        self.text_bytes = {i: bytes(map(values.__getitem__, t.removesuffix(end))) + b" " * t.endswith(end) for t, i in self.ids.items() if t not in self.special}
+        self.text_bytes |= {i: t.encode() + b" " for t, i in self.special.items()}
         self.table = MergeTable(self.merges, self.ids)
         inner, last = ([self.ids[self.letters[b] + end] for b in range(256)] for end in ("", self.merges.suffix))
         self.inner, self.last = np.array(inner), np.array(last)
@@ -240,22 +281,16 @@ class WordBpe:
         return out
 
     def _learn(self, parts: list[str]) -> None:
-        """Add the ids of new parts: short ones together, long ones through the transducer."""
+        """Send new parts through the transducer and keep their ids."""
         held = [p.encode() for p in parts]
-        short = [k for k, x in enumerate(held) if len(x) <= self.merges.room]
-        lengths = np.array([len(held[k]) for k in short], np.int64)
-        letters = np.frombuffer(b"".join(held[k] for k in short), np.uint8)
+        lengths = np.array([len(x) for x in held], np.int64)
+        letters = np.frombuffer(b"".join(held), np.uint8)
         symbols = self.inner[letters]
         ends = np.cumsum(lengths) - 1
         symbols[ends] = self.last[letters[ends]]
-        tokens, counts = self.table.merge(symbols, lengths)
+        tokens, counts = self.table.transduce(symbols, lengths)
         tokens, bounds = tokens.astype("<u4").tobytes(), [0, *(4 * np.cumsum(counts)).tolist()]
-        self.parts.update((parts[k], tokens[a:b]) for k, a, b in zip(short, bounds, bounds[1:]))
-        for part, x in zip(parts, held):
-            if len(x) > self.merges.room:
-                word = WordTransducer(self.merges)
-                found = [t for at in range(0, len(x), 4096) for t in word.feed("".join(map(self.letters.__getitem__, x[at : at + 4096])))]
-                self.parts[part] = np.array([self.ids[t] for t in found + word.finish()], "<u4").tobytes()
+        self.parts.update((part, tokens[a:b]) for part, a, b in zip(parts, bounds, bounds[1:]))
         self.parts.update((t, np.array([i], "<u4").tobytes()) for t, i in self.special.items())
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
@@ -297,19 +332,11 @@ class TextDecoder:
     """Readable text of ids that arrive in parts; word ends become spaces, and a character's bytes wait until it is complete."""
 
     def __init__(self, bpe: WordBpe):
-        self.bpe = bpe
-        self.bytes = {letter: b for b, letter in bpe.letters.items()}
+        self.bytes = bpe.text_bytes
         self.state = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: Iterable[int], last: bool = False) -> str:
-        out, end = bytearray(), self.bpe.merges.suffix
-        for token in map(self.bpe.tokens.__getitem__, ids):
-            if token in self.bpe.special:
-                out += token.encode() + b" "
-            else:
-                out += bytes(map(self.bytes.__getitem__, token.removesuffix(end)))
-                out += b" " * token.endswith(end)
-        return self.state.decode(bytes(out), last)
+        return self.state.decode(b"".join(map(self.bytes.__getitem__, ids)), last)
 
 
 _loaded: dict[str, WordBpe] = {}
@@ -326,8 +353,8 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Encode and decode each whole text; a null text is an empty one.
 
     Returns doc_id, n_tokens, ids (little-endian unsigned 32-bit integers),
-    decoded (UTF-8 bytes of the vocabulary entries, joined by spaces), one row
-    per input row.
+    decoded (UTF-8 bytes of the vocabulary entries, joined by spaces) and restored
+    (readable text, with a space after each word), one row per input row.
     """
     ship_package(docs.sparkSession)
 
@@ -337,18 +364,20 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
             for part in pieces(batch):
                 ids = bpe.encode_all([text or "" for text in part.column("text").to_pylist()])
                 decoded = [PieceDecoder(bpe).feed(np.frombuffer(x, "<u4")) for x in ids]
+                restored = [TextDecoder(bpe).feed(np.frombuffer(x, "<u4").tolist(), True) for x in ids]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
-                    ["doc_id", "n_tokens", "ids", "decoded"],
+                    [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary()), pa.array(restored, pa.string())],
+                    ["doc_id", "n_tokens", "ids", "decoded", "restored"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens long, ids binary, decoded binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens long, ids binary, decoded binary, restored string")
 
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:
-    """doc_id, n_tokens and the SHA-256 of each document's ids and of its decoded text."""
-    return encode_documents(docs, path).select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """doc_id, n_tokens and the SHA-256 of each document's ids, of its decoded entries and of its readable text."""
+    digests = (F.sha2(F.col(name).cast("binary"), 256).alias(f"{name}_sha256") for name in ("ids", "decoded", "restored"))
+    return encode_documents(docs, path).select("doc_id", "n_tokens", *digests)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,16 @@ def test_equals_the_library(spark):
     for k, text in enumerate(TEXTS):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
-        assert got[k] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()), text
+        assert got[k][:3] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()), text
     assert token_digests(docs.limit(0), tokenizer_path()).collect() == []
 
 
+def test_restored_text_has_every_word(spark):
+    docs = spark.createDataFrame([(1, "Don't  stop: caf\u00e9 \U0001f44d!"), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r.restored_sha256 for r in token_digests(docs, tokenizer_path()).collect()}
+    assert got == {1: hashlib.sha256("don 't stop : caf\u00e9 \U0001f44d! ".encode()).hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
 def test_documents_equal_the_library(spark, tiny_dir):
     library = Tokenizer.from_file(tokenizer_path())
     bpe = WordBpe(tokenizer_path())
@@ -48,6 +54,12 @@ def test_lookahead_is_sufficient_for_random_merge_lists():
         got = [t for at in range(0, len(text), 37) for t in word.feed(text[at : at + 37])] + word.finish()
         assert got == rules.merge(list(text))
         assert len(word.held) <= rules.room
+        sizes = [0, 1400, 1, 0, 99]
+        table = MergeTable(rules, {s: k for k, s in enumerate(symbols)})
+        table.room = rules.lookahead + max(map(len, symbols))  # As little as can work, so that words take many steps.
+        tokens, counts = table.transduce(np.array(["abc".index(c) for c in text]), np.array(sizes))
+        bounds, starts = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(sizes))
+        assert [[symbols[t] for t in tokens[a:b]] for a, b in zip(bounds, bounds[1:])] == [rules.merge(list(text[a:b])) for a, b in zip(starts, starts[1:])]
         ids = {s: k for k, s in enumerate(symbols)}
         words = [text[k : k + rng.randrange(0, 30)] for k in range(0, 1500, 30)]
         tokens, counts = MergeTable(rules, ids).merge(np.array([ids[c] for w in words for c in w], np.int64), np.array([len(w) for w in words]))
