@@ -7,13 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int | None = 1) -> DataFrame:
+BATCH_BYTES = 1 << 29
+"""Files taken into one micro-batch: few enough for any cluster, and enough that many small files aren't a batch each."""
+
+
+def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """A parquet file stream over the files in ``folder`` whose names match
     ``glob``, with the schema of the files already there. Files are taken
-    oldest first, ``files_per_trigger`` per micro-batch, or with None all at once."""
+    oldest first, up to ``batch_bytes`` of them per micro-batch, or with None all at once."""
     schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     stream = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-    return (stream.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else stream).parquet(folder)
+    return (stream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else stream).parquet(folder)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:

@@ -171,6 +171,6 @@ class HourlyLinesStream:
         )
 
     def run(self, folder: str, glob: str = "*.parquet") -> DataFrame:
-        stream = file_stream(self.spark, folder, glob, files_per_trigger=None).dropDuplicates(["line_id"])
+        stream = file_stream(self.spark, folder, glob, batch_bytes=None).dropDuplicates(["line_id"])
         run_available(stream, self.handle, os.path.join(self.root, "_checkpoint"))
         return self.hourly(self.counts.read())

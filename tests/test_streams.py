@@ -120,3 +120,14 @@ def test_hours_count_rows_from_files_of_mixed_dates(spark, small_dir, tmp_path):
     closed = spark.read.parquet(os.path.join(source_dir(spark, "lines_per_hour_stream", str(tmp_path / "mixed")), "closed_hours"))
     assert closed.count() == closed.select("window_start").distinct().count() > 0
     _same(closed, one.join(closed.select("window_start"), "window_start", "left_semi"), ["window_start", "lines", "utterances", "speakers"])
+
+
+def small_files(spark, data_dir, table, folder):
+    spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")).repartition(6).write.parquet(str(folder))
+    return str(folder)
+
+
+def test_small_log_files_share_a_micro_batch(spark, tiny_dir, tmp_path):
+    job = EpochMetricsStream(spark, str(tmp_path / "job"))
+    job.run(small_files(spark, tiny_dir, "forward_log", tmp_path / "src"))
+    assert job.partials.manifest().count() == 1
