@@ -131,3 +131,9 @@ def test_small_log_files_share_a_micro_batch(spark, tiny_dir, tmp_path):
     job = EpochMetricsStream(spark, str(tmp_path / "job"))
     job.run(small_files(spark, tiny_dir, "forward_log", tmp_path / "src"))
     assert job.partials.manifest().count() == 1
+
+
+def test_small_vector_files_share_a_version(spark, tiny_dir, tmp_path):
+    job = FeatureUpsertStream(spark, str(tmp_path / "job"))
+    job.run(small_files(spark, tiny_dir, "feature_vectors", tmp_path / "src"))
+    assert job.store.table.parts() == [0]
