@@ -137,3 +137,9 @@ def test_small_vector_files_share_a_version(spark, tiny_dir, tmp_path):
     job = FeatureUpsertStream(spark, str(tmp_path / "job"))
     job.run(small_files(spark, tiny_dir, "feature_vectors", tmp_path / "src"))
     assert job.store.table.parts() == [0]
+
+
+def test_small_line_files_share_a_version(spark, tiny_dir, tmp_path):
+    job = LineIngestStream(spark, str(tmp_path / "job"))
+    job.run(small_files(spark, tiny_dir, "dialogue_lines", tmp_path / "src"))
+    assert job.state.parts() == [0]
