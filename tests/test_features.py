@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from fusionframe.functions.vectors import zeros
+from fusionframe.functions.vectors import all_finite, zeros
 from fusionframe.operators.features import outdated_vectors
 from fusionframe.operators.media import resolve
 from fusionframe.plans import features
@@ -94,3 +94,11 @@ def test_quarantined_vectors_stand_once(spark, odd_dir):
     store.upsert(stored)
     held = spark.read.parquet(os.path.join(store.root, "quarantine"))
     assert held.count() == held.select("feature_id").distinct().count() > 0
+
+
+def test_unusable_values_are_found_without_a_function_per_value(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = spark.createDataFrame([(1, [0.0, 1.0]), (2, [nan, 1.0]), (3, [0.0, inf]), (4, [-inf, None]), (5, [0.0, None]), (6, []), (7, None)], "id int, vector array<float>")
+    checked = rows.select("id", all_finite("vector").alias("finite"))
+    assert dict(checked.collect()) == {1: True, 2: False, 3: False, 4: False, 5: None, 6: True, 7: None}
+    assert "lambda" not in checked._jdf.queryExecution().toString()
