@@ -102,3 +102,8 @@ def test_unusable_values_are_found_without_a_function_per_value(spark):
     checked = rows.select("id", all_finite("vector").alias("finite"))
     assert dict(checked.collect()) == {1: True, 2: False, 3: False, 4: False, 5: None, 6: True, 7: None}
     assert "lambda" not in checked._jdf.queryExecution().toString()
+
+
+def test_vectors_are_not_broadcast(spark, tiny_dir):
+    plan = features.examples(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
