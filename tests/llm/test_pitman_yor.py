@@ -7,9 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from fusionframe.llm.pitman_yor import Seating, chances, corpus_language_model, first_tables, score_documents, seat_again
+from fusionframe.llm.pitman_yor import Seating, _ask, chances, corpus_language_model, first_tables, pack, score_documents, seat_again, unpack
 
 
 def words(text):
@@ -71,3 +72,25 @@ def test_probabilities_sum_to_one():
     tables = distinct + np.bincount(held["context"], held["mean"] - 1.0)
     chance = chances(word, context, customers, held["mean"], [np.bincount(context, customers), tables], tables.sum(), dishes, seating)
     assert dishes == 399 and np.allclose(np.bincount(context, chance), 1, atol=1e-5)
+
+
+def test_pairs_travel_in_few_bytes():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.zipf(1.3, 3000) % 50_000)) for _ in range(40)]  # made-up words
+    distinct = {pair for t in texts for pair in zip([None, *t.split()], words(t))}
+    table = pa.table({"text": texts, "training": [True] * 40, "block": pa.array([0] * 40, pa.int32())})
+    assert _ask(3)(table).nbytes < 12 * len(distinct)
+
+
+def test_arrays_come_back():
+    arrays = (np.array([3, 2**40]), np.zeros(0), np.array([-1, 5], np.int32), np.array([0.5], np.float32), np.array([2**64 - 1], np.uint64), np.zeros(0, np.int32))
+    for x, y in zip(arrays, unpack(*pack(arrays)), strict=True):
+        assert x.dtype == y.dtype and x.tolist() == y.tolist()
+
+
+def test_only_the_last_step_stays_on_disk(spark, tiny_dir):
+    folder = spark.conf.get("spark.checkpoint.dir")
+    before = {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files}
+    assert corpus_language_model(spark, tiny_dir).count()
+    left = {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files} - before
+    assert left and all("word-chances" in f for f in left)
