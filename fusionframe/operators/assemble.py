compare_models: shuffle stored vectors once

Symptom: Comparing two models shuffled 523 MB for 0.09 GB of input.
Evidence: The plan sent stored vectors through three exchanges: 151 MB for the lookup by key, 212 MB for the lookup by scene and 147 MB between the two joins.
Fix: Examples can now be assembled with one_shuffle: a stored row goes straight to the utterance that can use it, and one join finds the vectors of its key and of its scene.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 491 -> 358 s, shuffle 5.25 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.95 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 1512 -> 1017 s, shuffle 31.54 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 9.38 -> 5.68 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 537 -> 407 s, shuffle 5.25 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 0.95 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -42,27 +42,50 @@ def pivot_store(store: DataFrame, modalities=MODALITIES, with_vectors: bool = Tr
     return store.groupBy("key").agg(*aggs)
 
 
+def by_utterance(store: DataFrame, utterances: DataFrame) -> DataFrame:
+    """Stored rows under the key of the utterance that can use them, with the
+    modality ``_k_<m>`` if they were stored under that key and ``_s_<m>`` if
+    they were stored under its scene.
+
+    A key that ends with ``_u`` is an utterance's own, any other one is a scene,
+    whose utterance is ``<key>_u``. Only if there are utterances like ``a_u_u``
+    can ``a_u`` be both, and rows under such keys then come twice.
+    """
+    nested = utterances.where(K.is_utterance(K.drop_utterance_suffix("key"))).select(F.count("*") > 0).scalar()
+    own = F.struct(F.col("key"), F.concat(F.lit("_k_"), "modality").alias("modality"))
+    scene = F.struct(F.concat("key", F.lit(K.UTTERANCE_SUFFIX)).alias("key"), F.concat(F.lit("_s_"), "modality").alias("modality"))
+    uses = F.when(~K.is_utterance("key"), F.array(scene)).when(nested, F.array(own, scene)).otherwise(F.array(own))
+    return store.select("vector", *STORE_ORDER, F.inline(uses))
+
+
 def assemble_examples(
     utterances: DataFrame,
     store: DataFrame,
     dims: dict[str, int] = DIMS,
     with_vectors: bool = True,
+    one_shuffle: bool = False,
 ) -> DataFrame:
     """Per utterance and modality: the vector under the key, else under the
     scene (key minus ``_u``), else zeros; ``<m>_source`` is 'key', 'scene' or
     'zero'. Keeps one output row per input row.
 
-    The pivoted store is hash partitioned by key once and serves both lookups.
-    Its vectors are never broadcast, so a task holds a part of them only.
+    Vectors are never broadcast, so a task holds a part of them only. A lookup
+    by key and one by scene shuffle them three times. With ``one_shuffle`` they
+    are shuffled once, by the utterance that can use them; every key in
+    ``utterances`` must then end with ``_u``. Tasks get the same examples in
+    other batches, which can change the last digits of logits computed from them.
     """
     mods = [m for m in dims]
-    pivot = pivot_store(store, mods, with_vectors)
     apart = unbroadcast if with_vectors else (lambda flags: flags)
-    by_key = apart(pivot.select(F.col("key").alias("_kk"), *[F.col(m).alias(f"_k_{m}") for m in mods]))
-    by_scene = apart(pivot.select(F.col("key").alias("_sk"), *[F.col(m).alias(f"_s_{m}") for m in mods]))
     u = utterances.withColumn("scene", K.drop_utterance_suffix("key"))
-    joined = u.join(by_key, u["key"] == by_key["_kk"], "left").join(by_scene, u["scene"] == by_scene["_sk"], "left")
-    out = joined
+    if one_shuffle:
+        pivot = pivot_store(by_utterance(store, utterances), [f"_{side}_{m}" for side in "ks" for m in mods], with_vectors)
+        out = u.join(apart(pivot.withColumnRenamed("key", "_kk")), F.col("key") == F.col("_kk"), "left")
+    else:
+        pivot = pivot_store(store, mods, with_vectors)
+        by_key = apart(pivot.select(F.col("key").alias("_kk"), *[F.col(m).alias(f"_k_{m}") for m in mods]))
+        by_scene = apart(pivot.select(F.col("key").alias("_sk"), *[F.col(m).alias(f"_s_{m}") for m in mods]))
+        out = u.join(by_key, u["key"] == by_key["_kk"], "left").join(by_scene, u["scene"] == by_scene["_sk"], "left")
     for m in mods:
         k, s = F.col(f"_k_{m}"), F.col(f"_s_{m}")
         found_k = k.isNotNull() if with_vectors else F.coalesce(k, F.lit(False))

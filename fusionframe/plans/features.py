@@ -29,20 +29,20 @@ def current_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.current_store(_features(spark, data_dir))
 
 
-def examples(spark: SparkSession, data_dir: str, with_vectors: bool = True) -> DataFrame:
-    """Assembled examples of every clean utterance.
+def examples(spark: SparkSession, data_dir: str, with_vectors: bool = True, one_shuffle: bool = False) -> DataFrame:
+    """Assembled examples of every clean utterance (``one_shuffle``: see ``assemble_examples``).
 
     The valid stored rows go straight into the per-key pivot, whose filtered
     ``max_by`` keeps the latest vector per modality, so vectors are shuffled
     once instead of once for the current store and again for the pivot.
     """
-    return examples_of(utterances(clean_table(spark, data_dir)).select("key", "label", "show"), spark, data_dir, with_vectors)
+    return examples_of(utterances(clean_table(spark, data_dir)).select("key", "label", "show"), spark, data_dir, with_vectors, one_shuffle)
 
 
-def examples_of(lines: DataFrame, spark: SparkSession, data_dir: str, with_vectors: bool = True) -> DataFrame:
+def examples_of(lines: DataFrame, spark: SparkSession, data_dir: str, with_vectors: bool = True, one_shuffle: bool = False) -> DataFrame:
     """Assembled examples of some lines, with all of their columns."""
     valid, _ = FS.split_valid(_features(spark, data_dir).select(*FS.STORE_COLUMNS), DIMS)
-    return A.assemble_examples(lines, valid, DIMS, with_vectors)
+    return A.assemble_examples(lines, valid, DIMS, with_vectors, one_shuffle)
 
 
 EXAMPLE_COLUMNS = ["key", "scene", "label", *MODALITIES, *[f"{m}_source" for m in MODALITIES]]

@@ -135,7 +135,7 @@ def compare_models(spark: SparkSession, data_dir: str, old: tuple[str, int | Non
     """
     out = job_dir(spark, "compare_models", fresh=True)
     models = [CK.load_model(_weights(spark, data_dir), *which) for which in (old, new)]
-    scored = score_models(examples(spark, data_dir), models)
+    scored = score_models(examples(spark, data_dir, one_shuffle=True), models)
     logits = {name: F.col("variants")[k] for k, name in enumerate(("old", "new"))}
     decided = scored.select(
         "key", "label", *(LG.argmax_pred(x[0], x[1]).alias(f"{name}_pred") for name, x in logits.items()),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from fusionframe.functions.vectors import all_finite, zeros
+from fusionframe.operators.assemble import assemble_examples
 from fusionframe.operators.features import outdated_vectors
 from fusionframe.operators.media import resolve
 from fusionframe.plans import features
@@ -107,3 +108,24 @@ def test_unusable_values_are_found_without_a_function_per_value(spark):
 def test_vectors_are_not_broadcast(spark, tiny_dir):
     plan = features.examples(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("one_shuffle", [False, True])
+@pytest.mark.parametrize("nested", [False, True])
+def test_a_key_can_be_an_utterance_and_a_scene(spark, nested, one_shuffle):
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    stored = spark.createDataFrame([
+        ("text", "a_u", [1.0], 1, early), ("text", "a_u", [2.0], 2, late), ("text", "a", [3.0], 3, late), ("audio", "a", [4.0], 4, early),
+        ("audio", "a", [5.0], 5, early), ("audio", "a_u_u", [6.0], 6, early), ("text", "_u", [7.0], 7, early), ("audio", "", [8.0], 8, early),
+        ("text", None, [9.0], 9, early), ("text", "b", [10.0], 10, early), ("text", "a_c_00", [11.0], 11, late),
+    ], "modality string, key string, vector array<float>, feature_id long, extracted_at timestamp")
+    keys = ["a_u", "a_u", "_u", "c_u", *(["a_u_u", "_u_u"] if nested else [])]
+    lines = spark.createDataFrame([(k, n) for n, k in enumerate(keys)], "key string, n int")
+    want = {
+        0: ("a", [2.0], "key", [5.0], "scene"), 1: ("a", [2.0], "key", [5.0], "scene"), 2: ("", [7.0], "key", [8.0], "scene"), 3: ("c", [0.0], "zero", [0.0], "zero"),
+        4: ("a_u", [2.0], "scene", [6.0], "key"), 5: ("_u", [7.0], "scene", [0.0], "zero"),
+    }
+    found = assemble_examples(lines, stored, {"text": 1, "audio": 1}, one_shuffle=one_shuffle)
+    assert {r.n: (r.scene, r.text, r.text_source, r.audio, r.audio_source) for r in found.collect()} == {n: want[n] for n in range(len(keys))}
+    flags = assemble_examples(lines, stored, {"text": 1, "audio": 1}, with_vectors=False, one_shuffle=one_shuffle)
+    assert {r.n: (r.text_source, r.audio_source) for r in flags.collect()} == {n: want[n][2::2] for n in range(len(keys))}

@@ -252,3 +252,11 @@ def test_compared_models(spark, small_dir, examples_pd):
     assert models.compare_models(spark, small_dir, ("run_w14_a", 3), ("run_w14_a", 3)).count() == 0
     with pytest.raises(ValueError):
         models.compare_models(spark, small_dir, new=("no_such_run", 3))
+
+
+def test_compared_models_get_vectors_by_one_join(spark, tiny_dir, monkeypatch):
+    scored, score = [], models.score_models
+    monkeypatch.setattr(models, "score_models", lambda examples, found: scored.append(examples) or score(examples, found))
+    models.compare_models(spark, tiny_dir)
+    plan = scored[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1 and "Broadcast" not in plan
