write_predictions_csv: shuffle stored vectors once

Symptom: Writing the predictions file shuffled 523 MB for 0.09 GB of input.
Evidence: Stored vectors went through three exchanges (151, 212 and 147 MB) before the model scored them, as keys and scenes were looked up by a join each.
Fix: The examples are assembled with one_shuffle, which sends a stored row straight to the utterance that can use it and needs one join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 513 -> 401 s, shuffle 5.25 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.94 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 1583 -> 1157 s, shuffle 31.54 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 9.34 -> 5.64 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 534 -> 406 s, shuffle 5.25 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -57,11 +57,11 @@ def weight_change_per_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_examples(spark: SparkSession, data_dir: str, run_id: str, epoch: int | None,
-                    keys: DataFrame | None = None) -> DataFrame:
+                    keys: DataFrame | None = None, one_shuffle: bool = False) -> DataFrame:
     """Assembled utterance examples scored by one stored checkpoint: all of
-    them, or only those in a key set."""
+    them, or only those in a key set (``one_shuffle``: see ``assemble_examples``)."""
     params = CK.load_model(_weights(spark, data_dir), run_id, epoch)
-    wanted = examples(spark, data_dir)
+    wanted = examples(spark, data_dir, one_shuffle=one_shuffle)
     return score(wanted if keys is None else select_keys(wanted, keys), params, extra=("label",))
 
 
@@ -150,7 +150,7 @@ def compare_models(spark: SparkSession, data_dir: str, old: tuple[str, int | Non
 
 def write_predictions_csv(spark: SparkSession, data_dir: str, run_id: str = BEST_RUN, epoch: int | None = None) -> DataFrame:
     """Score every utterance, write the predictions CSV, return it read back."""
-    scored = with_decisions(scored_examples(spark, data_dir, run_id, epoch))
+    scored = with_decisions(scored_examples(spark, data_dir, run_id, epoch, one_shuffle=True))
     path = os.path.join(source_dir(spark, "write_predictions_csv", data_dir), "predictions_csv")
     write_predictions(scored, path)
     return read_predictions(spark, path)

@@ -254,9 +254,10 @@ def test_compared_models(spark, small_dir, examples_pd):
         models.compare_models(spark, small_dir, new=("no_such_run", 3))
 
 
-def test_compared_models_get_vectors_by_one_join(spark, tiny_dir, monkeypatch):
-    scored, score = [], models.score_models
-    monkeypatch.setattr(models, "score_models", lambda examples, found: scored.append(examples) or score(examples, found))
-    models.compare_models(spark, tiny_dir)
+@pytest.mark.parametrize("job,scorer", [(models.compare_models, "score_models"), (models.write_predictions_csv, "score")])
+def test_scored_examples_get_vectors_by_one_join(spark, tiny_dir, monkeypatch, job, scorer):
+    scored, score = [], getattr(models, scorer)
+    monkeypatch.setattr(models, scorer, lambda examples, *args, **kwargs: scored.append(examples) or score(examples, *args, **kwargs))
+    job(spark, tiny_dir)
     plan = scored[0]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") == 1 and "Broadcast" not in plan
